@@ -1,0 +1,98 @@
+"""Per-key running numbering that splits hot keys across tasks.
+
+``row_number() over (partition by key order by ...)`` puts every row of a key in one
+task, which stalls when one key (a hot sale, a prolific buyer) holds a large share
+of the data. :func:`ordered_scan` numbers rows the same way, but cuts each hot key
+into pieces at approximate quantiles of its leading order column. Each piece is
+scanned by its own task, and a small table of per-piece totals (bounded by the
+number of hot keys times the number of pieces) carries counts, running maxima and
+the following row across piece boundaries.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from gavel.operators.joins import hot_keys
+
+MAX_PIECES = 1024
+
+
+def _pieces(spark) -> int:
+    return max(2, min(MAX_PIECES, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
+def ordered_scan(df: DataFrame, key: str, order: Sequence[Column], split: Column, *,
+                 value: str | None = None, following: Sequence[str] = (),
+                 hot: list | None = None, pieces: int | None = None) -> DataFrame:
+    """Add ``seq``, optionally ``prev_max`` and ``next_<c>`` columns, per ``key`` in ``order``.
+
+    * ``order``: Columns sorted ascending with NULLs first; they must order the rows of a key
+      totally for ``seq`` to be deterministic.
+    * ``split``: a numeric Column that never decreases along ``order`` (normally the first
+      order key as a number); hot keys are cut where it crosses quantile bounds.
+    * ``seq``: 1-based position of the row within its key.
+    * ``prev_max``: greatest ``value`` among earlier rows of the key (NULL for the first).
+    * ``next_<c>``: column ``c`` of the following row of the key (NULL for the last).
+    """
+    spark = df.sparkSession
+    hot = hot_keys(df, key) if hot is None else list(hot)
+    data = df.withColumn("_split", split.cast("double"))
+    if hot:
+        n = pieces or _pieces(spark)
+        is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+        qs = [i / n for i in range(1, n)]
+        bounds = (data.filter(is_hot).groupBy(key)
+                  .agg(F.percentile_approx("_split", qs, 10000).alias("_bounds")))
+        data = (data.join(F.broadcast(bounds), key, "left")
+                .withColumn("_piece", F.coalesce(
+                    F.size(F.filter("_bounds", lambda b: b < F.col("_split"))), F.lit(0)))
+                .drop("_bounds"))
+    else:
+        data = data.withColumn("_piece", F.lit(0))
+
+    w = Window.partitionBy(key, "_piece").orderBy(*order)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    local = data.withColumn("_lseq", F.row_number().over(w))
+    if value is not None:
+        local = local.withColumn("_lmax", F.max(value).over(before))
+    if following:
+        local = local.withColumn("_has_next", F.lead(F.lit(1)).over(w).isNotNull())
+        for c in following:
+            local = local.withColumn(f"_lnext_{c}", F.lead(c).over(w))
+
+    if hot:
+        order_struct = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)])
+        aggs = [F.count(F.lit(1)).alias("_n")]
+        if value is not None:
+            aggs.append(F.max(value).alias("_mx"))
+        if following:
+            aggs.append(F.min_by(F.struct(*[F.col(c) for c in following]), order_struct).alias("_first"))
+        summary = data.filter(is_hot).groupBy(key, "_piece").agg(*aggs)
+        ws = Window.partitionBy(key).orderBy("_piece")
+        prior = ws.rowsBetween(Window.unboundedPreceding, -1)
+        carries = summary.withColumn("_cn", F.coalesce(F.sum("_n").over(prior), F.lit(0)))
+        if value is not None:
+            carries = carries.withColumn("_cmax", F.max("_mx").over(prior))
+        if following:
+            carries = carries.withColumn("_cnext", F.lead("_first").over(ws))
+        carries = carries.drop("_n", "_mx", "_first")
+        local = local.join(F.broadcast(carries), [key, "_piece"], "left")
+    else:
+        local = local.withColumn("_cn", F.lit(0))
+        if value is not None:
+            local = local.withColumn("_cmax", F.lit(None).cast(df.schema[value].dataType))
+        if following:
+            local = local.withColumn("_cnext", F.lit(None))
+
+    out = local.withColumn("seq", (F.col("_lseq") + F.coalesce(F.col("_cn"), F.lit(0))).cast("int"))
+    if value is not None:
+        out = out.withColumn("prev_max", F.greatest(F.col("_lmax"), F.col("_cmax")))
+    for c in following:
+        carried = F.col(f"_cnext.{c}") if hot else F.lit(None).cast(df.schema[c].dataType)
+        out = out.withColumn(f"next_{c}", F.when(F.col("_has_next"), F.col(f"_lnext_{c}")).otherwise(carried))
+    helpers = [c for c in out.columns if c.startswith("_") and c not in df.columns]
+    return out.drop(*helpers)
