@@ -10,10 +10,16 @@ minus ``N / (k + 1)``, where ``N`` is the number of counted rows.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+# Ship this module's task functions by value, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SUMMARY_SCHEMA = T.StructType([T.StructField("item", T.StringType()), T.StructField("n", T.LongType()),
                                T.StructField("rows", T.LongType())])
 
