@@ -9,9 +9,9 @@ Order of work:
    tables from the stored silver tables, so each feed is parsed from Parquet once
    instead of being re-read as CSV by every consumer.
 
-Every table is stored with a refresh token: a fingerprint of the input files and
-the library version. With ``resume=True`` a table already carrying the current
-token was completely stored by an earlier, interrupted run over the same inputs
+Every table is stored with a fingerprint of the input files and the library
+version. With ``resume=True`` a table already carrying the current fingerprint
+was completely stored by an earlier, interrupted run over the same inputs
 and is kept; every other table is replaced, never appended to. Because each
 table is swapped in whole, stopping anywhere and rerunning any number of times
 leaves the same tables as one uninterrupted run.
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 import gavel
 from gavel.plans import model
 from gavel.sources.feeds import FeedFolder
-from gavel.sources.warehouse import TOKEN_PROPERTY, Warehouse
+from gavel.sources.warehouse import FINGERPRINT_PROPERTY, Warehouse
 
 PUBLISHED_TABLES = [
     "bronze_sales", "bronze_transactions", "bronze_buyers",
@@ -61,7 +61,7 @@ def layer_of(name: str) -> str:
 
 
 def input_fingerprint(frames: list[DataFrame]) -> str:
-    """Token identifying the input files (path, size, modification time) and the library version."""
+    """Fingerprint of the input files (path, size, modification time) and the library version."""
     spark = frames[0].sparkSession
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -102,12 +102,12 @@ def refresh_warehouse(spark: SparkSession, feeds: FeedFolder, warehouse: Warehou
     raw = {"bronze_sales": feeds.sales(spark), "bronze_transactions": feeds.transactions(spark),
            "bronze_buyers": feeds.buyers(spark)}
     model.check_sales_gate(raw["bronze_sales"])
-    token = input_fingerprint(list(raw.values()))
+    fingerprint = input_fingerprint(list(raw.values()))
     builders = {**{k: (lambda v=v: v) for k, v in raw.items()}, **_builders(wh)}
     for name in PUBLISHED_TABLES:
-        if resume and wh.exists(name) and wh.properties(name).get(TOKEN_PROPERTY) == token:
+        if resume and wh.exists(name) and wh.properties(name).get(FINGERPRINT_PROPERTY) == fingerprint:
             continue
-        wh.publish(builders[name](), name, layer_of(name), COMMENTS[name], {TOKEN_PROPERTY: token})
+        wh.publish(builders[name](), name, layer_of(name), COMMENTS[name], {FINGERPRINT_PROPERTY: fingerprint})
         if on_published:
             on_published(name)
     return table_counts(wh, PUBLISHED_TABLES)

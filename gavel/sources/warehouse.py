@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from gavel.session import warehouse_dir
 
 LAYER_PROPERTY = "gavel.layer"
-TOKEN_PROPERTY = "gavel.refresh_token"
+FINGERPRINT_PROPERTY = "gavel.input_fingerprint"
 
 
 def _quote(text: str) -> str:
