@@ -130,7 +130,7 @@ def multi_seller_sales(silver_tx: DataFrame, bridge: DataFrame) -> DataFrame:
 def unmatched_transactions(silver_tx: DataFrame, bridge: DataFrame) -> DataFrame:
     """Cleaned bids the fact table drops: NULL sale id, or a sale with no bridge row."""
     sales_on_bridge = bridge.select("sales_id").filter(F.col("sales_id").isNotNull()).distinct()
-    return skew_join(silver_tx, sales_on_bridge, "sales_id", "left_anti",
+    return skew_join(silver_tx, sales_on_bridge, "sales_id", "left_anti", unique_small=True,
                      salt_by=["transaction", "transactioner", "item_id", "datetime"])
 
 
@@ -169,7 +169,7 @@ def days_per_sale(sales_dim: DataFrame) -> DataFrame:
 
 def bids_with_days(silver_tx: DataFrame, sales_dim: DataFrame) -> DataFrame:
     """Each cleaned bid once, with its sale's duration (NULL when the sale or its digits are missing)."""
-    return skew_join(silver_tx, days_per_sale(sales_dim), "sales_id", "left",
+    return skew_join(silver_tx, days_per_sale(sales_dim), "sales_id", "left", unique_small=True,
                      salt_by=["transaction", "transactioner", "item_id", "datetime"])
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavel.functions.calendar import calendar_columns
-from gavel.operators.joins import skew_join
+from gavel.operators.joins import hot_keys_by_column, skew_join
 from gavel.operators.latest import ascending_nulls_last, first_per_key, newest_first
 from gavel.plans.buyers import update_time
 
@@ -37,10 +37,11 @@ def fact_with_dimensions(fact: DataFrame, sales_dim: DataFrame, items_dim: DataF
     buyers = (first_per_key(buyers_dim, F.col("username"), "transactioner", pref)
               .select("transactioner", F.col("id").alias("buyer_id"), F.col("name").alias("buyer_name"),
                       F.col("email").alias("buyer_email"), F.col("country").alias("buyer_country")))
-    out = skew_join(fact, sales, "sales_id", "left", salt_by=SALT_BY)
-    out = skew_join(out, items, "item_id", "left", salt_by=SALT_BY)
-    out = skew_join(out, sellers, "seller_id", "left", salt_by=SALT_BY)
-    out = skew_join(out, buyers, "transactioner", "left", salt_by=SALT_BY)
+    hot = hot_keys_by_column(fact, ["sales_id", "item_id", "seller_id", "transactioner"])
+    out = skew_join(fact, sales, "sales_id", "left", hot=hot["sales_id"], salt_by=SALT_BY, unique_small=True)
+    out = skew_join(out, items, "item_id", "left", hot=hot["item_id"], salt_by=SALT_BY, unique_small=True)
+    out = skew_join(out, sellers, "seller_id", "left", hot=hot["seller_id"], salt_by=SALT_BY, unique_small=True)
+    out = skew_join(out, buyers, "transactioner", "left", hot=hot["transactioner"], salt_by=SALT_BY, unique_small=True)
     cal = [c for c in calendar_columns(F.col("date_transaction"))][2:]
     return out.select(*fact.columns, "sales_type", "sales_days", "item", "item_description", "seller_name",
                       "seller_email", "seller_username", "buyer_id", "buyer_name", "buyer_email", "buyer_country",
