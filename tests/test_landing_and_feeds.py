@@ -62,3 +62,19 @@ def test_csv_feed_uses_spark_defaults(spark, tmp_path):
     (tmp_path / "b.csv").write_text("b,a,c\nB,A,C\n")
     rows = [tuple(r) for r in csv_raw_scan(spark, str(tmp_path)).collect()]
     assert set(rows) == {(" ", "NULL", None), (None, "x", None), ("1", "2", "3"), ("B", "A", "C")}
+
+
+def test_incremental_load_takes_each_file_once(spark, tmp_path):
+    # made-up landed files for the test
+    first = [("landing/buyers/d/a.csv", 1, "id,name,username,email,country"),
+             ("landing/buyers/d/a.csv", 2, "1,Ann,ann,a@x,UY")]
+    later = first + [("landing/buyers/d/b.csv", 1, "name,id,username,email,country"),
+                     ("landing/buyers/d/b.csv", 2, "Bo,2,bo,b@x,ES"),
+                     ("landing/buyers/d/b.csv", 3, "Cy,3,cy,c@x,CL")]
+    schema = "file_path string, line_no int, line string"
+    landing.append_landed_files(spark.createDataFrame(first, schema), str(tmp_path))
+    for _ in range(2):
+        summary = landing.append_landed_files(spark.createDataFrame(later, schema), str(tmp_path)).collect()
+        assert [(r.feed, r.files, r.rows) for r in summary] == [("buyers", 2, 3)]
+    ids = sorted(r.id for r in spark.read.parquet(f"{tmp_path}/buyers").collect())
+    assert ids == ["1", "2", "3"]
