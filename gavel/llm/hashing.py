@@ -10,7 +10,7 @@ import pyarrow as pa
 FACTOR = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
 INVERSE = np.uint64(pow(int(FACTOR), -1, 1 << 64))
 BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 18  # small enough for the working arrays to stay in the processor's cache
 ASCII_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
@@ -21,16 +21,24 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+_POWERS: list[np.ndarray] = []
+
+
+def _powers(n: int) -> list[np.ndarray]:
+    """The first ``n`` powers, at least, of the factor and of its inverse."""
+    if not _POWERS or len(_POWERS[0]) < n:
+        size = max(n, 2 * CHUNK_BYTES)
+        _POWERS[:] = [np.cumprod(np.concatenate([[np.uint64(1)], np.full(size - 1, f)])) for f in (FACTOR, INVERSE)]
+    return _POWERS
+
+
 class Prefixes:
     """Hashes of any substrings of one block of bytes, after a single pass over it."""
 
     def __init__(self, data: np.ndarray):
-        powers = np.full(len(data) + 1, FACTOR)
-        powers[0] = 1
+        powers, self.shift = (p[:len(data) + 1] for p in _powers(len(data) + 1))
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(BYTE_CODES[data] * np.cumprod(powers)[:-1], out=self.sums[1:])
-        powers[1:] = INVERSE
-        self.shift = np.cumprod(powers)
+        np.cumsum(BYTE_CODES[data] * powers[:-1], out=self.sums[1:])
 
     def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.shift[starts])
@@ -40,8 +48,8 @@ class Prefixes:
         return mix((self.sums[n:] - self.sums[:-n]) * self.shift[:len(self.shift) - n])
 
 
-def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[bytes]]]:
-    """Ids and UTF-8 texts from batches of (id, text), about ``CHUNK_BYTES`` at a time; NULL is empty."""
+def text_chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[list, list[bytes]]]:
+    """Ids and UTF-8 texts from batches of (id, text), about ``chunk_bytes`` at a time; NULL is empty."""
     ids, texts, size = [], [], 0
     for batch in batches:
         for i, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
@@ -49,7 +57,7 @@ def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[
             ids.append(i)
             texts.append(raw)
             size += len(raw)
-            if size >= CHUNK_BYTES:
+            if size >= chunk_bytes:
                 yield ids, texts
                 ids, texts, size = [], [], 0
     if ids:

@@ -2,11 +2,12 @@
 
 Every string of 50 bytes is judged by an anchor inside it: the run of ``ANCHOR`` bytes with the
 smallest hash. Neighbouring strings mostly share their anchor, so they travel together as one short
-run of text, and equal strings always have equal anchors. Anchors whose hash occurs in one
-document only need no further work. The runs of the others are cut into key ranges by the bytes
-at their anchor, with sampled splitters. Each range sorts the 50-byte beginnings of its suffixes
-by multikey quicksort, eight bytes at a time, which puts equal ones side by side. Where a range
-border falls inside one key, its strings are compared across the border by a join.
+run of text, and equal strings always have equal anchors. Anchors that only one text has need no
+further work. The runs of the others are dealt to key ranges by the bytes at their anchor, with
+splitters from a sample. Each range sorts the 50-byte beginnings of its suffixes by multikey
+quicksort, eight bytes at a time, which puts equal ones side by side. A key that is too common for
+one range is spread over several; the strings that are new in each of them are then compared
+across the borders.
 """
 
 from __future__ import annotations
@@ -19,13 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavel.llm.hashing import Prefixes, text_chunks
+from gavel.llm.hashing import CHUNK_BYTES, Prefixes, text_chunks
 from gavel.sources.staging import staged
 
 LENGTH = 50
 ANCHOR = 20
 SPAN = LENGTH - ANCHOR + 1  # the most strings that can share an anchor
 PLACE_BITS = 28
+SAMPLE = 2000  # documents that give the splitters
 
 
 def anchored_runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
@@ -34,54 +36,67 @@ def anchored_runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     ``start`` counts from the beginning of the document. Documents are read as one block; no string
     crosses from one into the next.
     """
-    empty = tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int64, np.int64, np.uint64))
     data = np.frombuffer(b"".join(texts), np.uint8)
     if len(data) < LENGTH:
-        return empty
+        return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int64, np.int64, np.uint64))
     hashes = Prefixes(data).of_length(ANCHOR)
-    place = np.uint64(PLACE_BITS)
-    lowest = (hashes >> place << place) | (np.arange(len(hashes), dtype=np.uint64) & np.uint64((1 << PLACE_BITS) - 1))
+    low_bits = np.uint64((1 << PLACE_BITS) - 1)
+    lowest = (hashes & ~low_bits) | (np.arange(len(hashes), dtype=np.uint64) & low_bits)
     width = 1
     while width * 2 <= SPAN:
         lowest = np.minimum(lowest[:-width], lowest[width:])
         width *= 2
     lowest = np.minimum(lowest[:len(hashes) - SPAN + 1], lowest[SPAN - width:])
-    starts = np.arange(len(lowest))
-    anchors = starts + (((lowest & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64) - starts) & ((1 << PLACE_BITS) - 1))
     ends = np.cumsum([len(t) for t in texts])
-    document = np.searchsorted(ends, starts, side="right")
-    inside = starts + LENGTH <= ends[document]
-    starts, anchors, document = starts[inside], anchors[inside], document[inside]
-    if not len(starts):
-        return empty
-    first = np.flatnonzero(np.concatenate([[True], (np.diff(anchors) != 0) | (np.diff(document) != 0)]))
-    count = np.diff(np.concatenate([first, [len(starts)]]))
-    owner, begin = document[first], starts[first]
-    offset = np.concatenate([[0], ends])[owner]
-    return owner, begin - offset, count, anchors[first] - begin, hashes[anchors[first]]
+    inside = np.ones(len(lowest) + 1, bool)
+    inside[-1] = False
+    for begin, end in zip([0, *ends.tolist()], ends.tolist()):
+        inside[max(begin, end - LENGTH + 1):end] = False
+    new = np.concatenate([[True], lowest[1:] != lowest[:-1]]) | np.concatenate([[True], ~inside[:-2]])
+    begin = np.flatnonzero(new & inside[:-1])
+    stop = np.flatnonzero(np.concatenate([new[1:], [True]]) & inside[:-1] | (inside[:-1] & ~inside[1:])) + 1
+    anchor = begin + (((lowest[begin] & low_bits).astype(np.int64) - begin) & int(low_bits))
+    owner = np.searchsorted(ends, begin, side="right")
+    return owner, begin - np.concatenate([[0], ends])[owner], stop - begin, anchor - begin, hashes[anchor]
 
 
 def _spread_anchors(parts: int):
-    """(part, hashes, documents): the anchors of some documents, dealt out by hash and packed."""
+    """(part, hashes, marks): the anchors of some texts, dealt out by hash and packed."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in text_chunks(batches):
-            owner, _, _, _, h = anchored_runs(texts)
+        for marks, texts in text_chunks(batches, 8 * CHUNK_BYTES):
+            found = [anchored_runs(some) for some in _slices(texts)]
+            sizes = np.cumsum([0, *(len(some) for some in _slices(texts))])
+            h = np.concatenate([f[4] for f in found])
             if not len(h):
                 continue
-            part = ((h >> np.uint64(40)) % np.uint64(parts)).astype(np.int64)
-            order = np.lexsort((owner, part))
-            cuts = np.concatenate([[0], np.flatnonzero(np.diff(part[order])) + 1])
-            documents = np.array(ids, np.int64)[owner]
-            rows = [order[a:b] for a, b in zip(cuts, [*cuts[1:], len(order)])]
-            yield pa.RecordBatch.from_arrays([pa.array(part[order[cuts]], pa.int64()), pa.array([h[r].tobytes() for r in rows], pa.binary()),
-                                              pa.array([documents[r].tobytes() for r in rows], pa.binary())], ["part", "hashes", "documents"])
+            owner = np.concatenate([f[0] + n for f, n in zip(found, sizes)])
+            part = ((h >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
+            order = np.argsort(part, kind="stable")
+            cuts = np.flatnonzero(np.concatenate([[True], np.diff(part[order]) != 0]))
+            short, own = h.astype(np.uint32)[order], np.array(marks, np.int64)[owner[order]]
+            spans = list(zip(cuts, [*cuts[1:], len(order)]))
+            yield pa.RecordBatch.from_arrays([pa.array(part[order[cuts]]), pa.array([short[a:b].tobytes() for a, b in spans], pa.binary()),
+                                              pa.array([own[a:b].tobytes() for a, b in spans], pa.binary())], ["part", "hashes", "marks"])
     return run
 
 
+def _slices(texts: list[bytes]) -> Iterator[list[bytes]]:
+    """Neighbouring texts, about ``CHUNK_BYTES`` together."""
+    some, size = [], 0
+    for text in texts:
+        some.append(text)
+        size += len(text)
+        if size >= CHUNK_BYTES:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
+
+
 def _repeated_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, hashes): per document, the packed anchors that another document has too."""
+    """(mark, hashes): per text, the packed anchors that another text has too."""
     packed = [(h, d) for b in batches for h, d in zip(b.column(1).to_pylist(), b.column(2).to_pylist())]
-    h = np.frombuffer(b"".join(p[0] for p in packed), np.uint64)
+    h = np.frombuffer(b"".join(p[0] for p in packed), np.uint32)
     d = np.frombuffer(b"".join(p[1] for p in packed), np.int64)
     del packed
     if not len(h):
@@ -94,29 +109,66 @@ def _repeated_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     h, d = h[keep], d[keep]
     order = np.argsort(d, kind="stable")
     h, d = h[order], d[order]
-    cuts = np.concatenate([[0], np.flatnonzero(np.diff(d)) + 1, [len(d)]])
-    for i in range(0, len(cuts) - 1, 50_000):
-        some = cuts[i:i + 50_001]
-        if len(some) > 1 and some[-1] > some[0]:
-            yield pa.RecordBatch.from_arrays([pa.array(d[some[:-1]]), pa.array([h[a:b].tobytes() for a, b in zip(some, some[1:])], pa.binary())], ["id", "hashes"])
+    cuts = np.flatnonzero(np.concatenate([np.ones(min(1, len(d)), bool), np.diff(d) != 0]))
+    for i in range(0, len(cuts), 50_000):
+        some = cuts[i:i + 50_001].tolist() + [len(d)] * (i + 50_001 > len(cuts))
+        yield pa.RecordBatch.from_arrays([pa.array(d[some[:-1]]), pa.array([np.unique(h[a:b]).tobytes() for a, b in zip(some, some[1:])], pa.binary())],
+                                         ["mark", "hashes"])
 
 
-def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, start, strings, back, run, lead): the runs at repeated anchors, with their text."""
+def _repeated_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[bytes]]]:
+    """(ids, starts, strings, leads, runs) of the runs at repeated anchors, from (id, text, hashes)."""
     for batch in batches:
-        hashes = {i: h for i, h in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist())}
+        hashes = iter(batch.column(2).to_pylist())
         for ids, texts in text_chunks(iter([batch])):
             owner, start, count, back, h = anchored_runs(texts)
+            short, bounds = h.astype(np.uint32), np.searchsorted(owner, np.arange(len(ids) + 1))
             wanted = np.zeros(len(h), bool)
-            bounds = np.searchsorted(owner, np.arange(len(ids) + 1))
-            for k, i in enumerate(ids):
+            for k in range(len(ids)):
                 own = slice(bounds[k], bounds[k + 1])
-                wanted[own] = np.isin(h[own], np.frombuffer(b"".join(hashes[i] or []), np.uint64))
+                wanted[own] = np.isin(short[own], np.frombuffer(b"".join(next(hashes)), np.uint32))
             owner, start, count, back = owner[wanted], start[wanted], count[wanted], back[wanted]
             runs = [texts[o][s:s + n + LENGTH - 1] for o, s, n in zip(owner.tolist(), start.tolist(), count.tolist())]
-            yield pa.RecordBatch.from_arrays([pa.array(np.array(ids, np.int64)[owner]), pa.array(start), pa.array(count), pa.array(runs, pa.binary()),
-                                              pa.array([r[b:b + ANCHOR] for r, b in zip(runs, back.tolist())], pa.binary())],
-                                             ["id", "start", "strings", "run", "lead"])
+            leads = np.frombuffer(b"".join(r[b:b + 8] for r, b in zip(runs, back.tolist())), ">u8").astype(np.uint64)
+            yield np.array(ids, np.int64)[owner], start, count, leads, runs
+
+
+def _leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for ids, _, _, leads, _ in _repeated_runs(batches):
+        yield pa.RecordBatch.from_arrays([pa.array(leads.view(np.int64)), pa.array(ids)], ["lead", "id"])
+
+
+def _deal_runs(splitters):
+    """(range, places, runs): runs packed by key range; ``splitters`` has sorted (lead, id) pairs."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leads_at, ids_at = splitters.value
+        held: dict[int, list] = {}
+
+        def out() -> pa.RecordBatch:
+            columns = [pa.array(held, pa.int32()), pa.array([np.concatenate([x[0] for x in v]).tobytes() for v in held.values()], pa.binary()),
+                       pa.array([b"".join(x[1] for x in v) for v in held.values()], pa.binary())]
+            held.clear()
+            return pa.RecordBatch.from_arrays(columns, ["range", "places", "runs"])
+
+        size = 0
+        for ids, start, count, leads, runs in _repeated_runs(batches):
+            target = np.searchsorted(leads_at, leads, side="left")
+            upto = np.searchsorted(leads_at, leads, side="right")
+            for k in np.flatnonzero(upto > target):
+                target[k] += np.searchsorted(ids_at[target[k]:upto[k]], ids[k], side="left")
+            spread = (upto > np.searchsorted(leads_at, leads, side="left")).astype(np.int64)
+            order = np.argsort(target, kind="stable")
+            places = np.stack([ids, start, count, spread], axis=1)[order]
+            cuts = np.flatnonzero(np.concatenate([np.ones(min(1, len(order)), bool), np.diff(target[order]) != 0])).tolist()
+            for a, b in zip(cuts, [*cuts[1:], len(order)]):
+                held.setdefault(int(target[order[a]]), []).append((places[a:b], b"".join(runs[k] for k in order[a:b].tolist())))
+            size += sum(map(len, runs))
+            if size >= 32 * CHUNK_BYTES:
+                yield out()
+                size = 0
+        if held:
+            yield out()
+    return run
 
 
 def equal_suffixes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -143,48 +195,72 @@ def equal_suffixes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 def _compare_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(run, first, strings, mask, edge) for the runs of one key range.
+    """(id, start, mask, string) for one key range.
 
-    Bit k of ``mask`` is set if the k-th string of the run starts in a smaller document of this range;
-    ``edge`` marks runs whose key may go on in another range.
+    Without ``string``, bit k of ``mask`` says that the k-th string from ``start`` also starts in a document
+    with a smaller id. With it, ``string`` is new at this place in this range but its key is spread over
+    several ranges.
     """
-    columns = [[], [], [], []]
-    for b in batches:
-        for held, column in zip(columns, b.columns):
-            held += column.to_pylist()
-    runs, firsts, strings, leads = columns
-    if not runs:
+    packed = [(p, r) for b in batches for p, r in zip(b.column(1).to_pylist(), b.column(2).to_pylist())]
+    if not packed:
         return
-    sizes = np.array([len(r) for r in runs])
-    data = np.frombuffer(b"".join(runs), np.uint8)
-    count = np.array(strings)
-    owner = np.repeat(np.arange(len(runs)), count)
-    nth = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-    group = equal_suffixes(data, np.repeat(np.cumsum(sizes) - sizes, count) + nth)
-    first = np.array(firsts, np.int64)
-    order = np.lexsort((first[owner], group))
-    begins = np.concatenate([[True], np.diff(group[order]) != 0])
-    smallest = first[owner[order]][np.maximum.accumulate(np.where(begins, np.arange(len(order)), 0))]
-    earlier = smallest < first[owner[order]]
-    mask = np.zeros(len(runs), np.int64)
-    np.bitwise_or.at(mask, owner[order[earlier]], np.int64(1) << nth[order[earlier]])
-    low, high = min(leads), max(leads)
-    yield pa.RecordBatch.from_arrays([pa.array(runs, pa.binary()), pa.array(first), pa.array(count), pa.array(mask),
-                                      pa.array([x == low or x == high for x in leads])], ["run", "first", "strings", "mask", "edge"])
+    ids, start, count, spread = np.frombuffer(b"".join(p for p, _ in packed), np.int64).reshape(-1, 4).T
+    block = b"".join(r for _, r in packed)
+    del packed
+    ends = np.cumsum(count + LENGTH - 1)
+    begins = ends - count - LENGTH + 1
+
+    # Equal runs are compared once, for the smallest document that has them.
+    order = np.argsort(ids, kind="stable")
+    seen: dict[bytes, int] = {}
+    same = np.empty(len(ids), np.int64)
+    for k, a, b in zip(order.tolist(), begins[order].tolist(), ends[order].tolist()):
+        same[k] = seen.setdefault(block[a:b], k)
+    del seen
+    mask = np.where(ids > ids[same], (np.int64(1) << count) - 1, 0)
+    runs = np.flatnonzero(ids == ids[same])
+
+    owner = np.repeat(runs, count[runs])
+    nth = np.arange(len(owner)) - np.repeat(np.cumsum(count[runs]) - count[runs], count[runs])
+    at = begins[owner] + nth
+    group = equal_suffixes(np.frombuffer(block, np.uint8), at)
+    order = np.lexsort((ids[owner], group))
+    new = np.concatenate([[True], np.diff(group[order]) != 0])
+    smallest = ids[owner[order]][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    earlier = smallest < ids[owner[order]]
+    repeat = order[earlier]
+    found = np.zeros(len(ids), np.int64)
+    np.bitwise_or.at(found, owner[repeat], np.int64(1) << nth[repeat])
+    mask |= found
+
+    out = np.flatnonzero(mask)
+    for i in range(0, len(out), 100_000):
+        some = out[i:i + 100_000]
+        yield _places(ids[some], start[some], mask[some], [None] * len(some))
+    fresh = order[~earlier & (spread[owner[order]] == 1)]
+    for i in range(0, len(fresh), 100_000):
+        some = fresh[i:i + 100_000]
+        yield _places(ids[owner[some]], start[owner[some]] + nth[some], np.ones(len(some), np.int64), [block[a:a + LENGTH] for a in at[some].tolist()])
+
+
+def _places(ids: np.ndarray, start: np.ndarray, mask: np.ndarray, strings: list) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(start), pa.array(mask), pa.array(strings, pa.binary())], ["id", "start", "mask", "string"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, n_bytes, n_removed, n_spans, spans, kept) from (id, text, cuts)."""
+    """The columns of ``REMOVED`` from (id, text, copy, cuts); a copy has nothing of its own."""
     for batch in batches:
         rows = []
-        for i, text, cuts in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), batch.column(2)):
+        for i, text, copy, cuts in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), batch.column(2).to_pylist(), batch.column(3)):
             raw = text.as_py() or b""
             change = np.zeros(len(raw) + 1, np.int32)
+            if copy and len(raw) >= LENGTH:
+                change[0] = 1
             for cut in cuts.as_py() or []:
                 at = cut["start"] + np.flatnonzero(cut["mask"] >> np.arange(SPAN) & 1)
                 np.add.at(change, at, 1)
                 np.add.at(change, at + LENGTH, -1)
-            gone = np.cumsum(change[:-1]) > 0
+            gone = np.cumsum(change[:-1], dtype=np.int32) > 0
             edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]])))
             kept = np.frombuffer(raw, np.uint8)[~gone].tobytes() if len(edges) else raw
             rows.append((i, len(raw), int(gone.sum()), len(edges) // 2, edges.tolist(), hashlib.sha256(kept).hexdigest(), kept))
@@ -206,26 +282,31 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    repeated = (texts.mapInArrow(_spread_anchors(parts), "part bigint, hashes binary, documents binary")
-                .repartition(parts, "part").mapInArrow(_repeated_anchors, "id bigint, hashes binary")
-                .groupBy("id").agg(F.collect_list("hashes").alias("hashes")))
-    runs = staged(texts.join(repeated, "id").select("id", "text", "hashes")
-                  .mapInArrow(_cut_runs, "id bigint, start bigint, strings bigint, run binary, lead binary"), "runs")
-
-    firsts = runs.groupBy("run", "strings", "lead").agg(F.min("id").alias("first"))
-    compared = staged(firsts.select("run", "first", "strings", "lead").repartitionByRange(parts, "lead", "first")
-                      .mapInArrow(_compare_range, "run binary, first bigint, strings bigint, mask bigint, edge boolean"), "compared-runs")
-    nth = F.explode(F.sequence(F.lit(0), F.col("strings").cast("int") - 1)).alias("nth")
-    edges = (compared.where("edge").select("run", "first", nth)
-             .withColumn("string", F.expr(f"substring(run, nth + 1, {LENGTH})")))
-    earliest = edges.groupBy("string").agg(F.min("first").alias("earliest"))
-    across = (edges.join(earliest, "string").where("earliest < first")
-              .groupBy("run").agg(F.bit_or(F.expr("shiftleft(1L, nth)")).alias("across")))
-    judged = compared.join(across, "run", "left").select("run", "first", F.col("mask").bitwiseOR(F.coalesce("across", F.lit(0))).alias("mask"))
-    everything = F.expr("shiftleft(1L, cast(strings as int)) - 1")
-    cuts = (runs.select("id", "start", "strings", "run").join(judged, "run")
-            .select("id", F.struct("start", F.when(F.col("id") > F.col("first"), everything).otherwise(F.col("mask")).alias("mask")).alias("cut"))
-            .where("cut.mask <> 0").groupBy("id").agg(F.collect_list("cut").alias("cuts")))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), text.alias("text"), F.md5(text).alias("digest"))
+
+    # Of equal texts, only the first can have anything of its own.
+    repeated = (texts.select(F.xxhash64("text"), "text").mapInArrow(_spread_anchors(parts), "part int, hashes binary, marks binary")
+                .repartition(parts, "part").mapInArrow(_repeated_anchors, "mark bigint, hashes binary")
+                .groupBy("mark").agg(F.collect_list("hashes").alias("hashes")))
+    firsts = texts.groupBy("digest", F.xxhash64("text").alias("mark")).agg(F.min("id").alias("first"))
+    marked = staged(firsts.join(repeated, "mark", "left").select("digest", "first", "hashes"), "repeated-anchors")
+    own = marked.where("hashes is not null").select(F.col("first").alias("id"), "hashes")
+
+    sample = own.orderBy(F.xxhash64("id")).limit(SAMPLE)
+    leads = sorted((r["lead"] % (1 << 64), r["id"]) for r in texts.join(F.broadcast(sample), "id").select("id", "text", "hashes")
+                   .mapInArrow(_leads, "lead bigint, id bigint").collect())
+    cuts = [leads[len(leads) * k // parts] for k in range(1, parts)] if leads else []
+    splitters = spark.sparkContext.broadcast((np.array([c[0] for c in cuts], np.uint64), np.array([c[1] for c in cuts], np.int64)))
+    compared = staged(texts.join(own, "id").select("id", "text", "hashes")
+                      .mapInArrow(_deal_runs(splitters), "range int, places binary, runs binary").repartitionById(parts, "range")
+                      .mapInArrow(_compare_range, "id bigint, start bigint, mask bigint, string binary"), "compared-ranges")
+    spread = compared.where("string is not null").select("id", "start", "mask", "string")
+    across = (spread.join(spread.groupBy("string").agg(F.min("id").alias("earliest")), "string").where("earliest < id")
+              .select("id", "start", "mask"))
+    found = (compared.where("string is null").select("id", "start", "mask").unionByName(across)
+             .groupBy("id").agg(F.collect_list(F.struct("start", "mask")).alias("cuts")))
+    plan = marked.select("digest", "first").join(found.withColumnRenamed("id", "first"), "first", "left")
     out = "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, borders array<bigint>, kept_sha256 string, kept binary"
-    return texts.join(cuts, "id", "left").select("id", "text", "cuts").mapInArrow(_remove, out).withColumnRenamed("id", id_col)
+    return (texts.join(plan, "digest").select("id", "text", (F.col("id") > F.col("first")).alias("copy"), "cuts")
+            .mapInArrow(_remove, out).withColumnRenamed("id", id_col))
