@@ -93,26 +93,43 @@ def _slices(texts: list[bytes]) -> Iterator[list[bytes]]:
         yield some
 
 
-def _repeated_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(mark, hashes): per text, the packed anchors that another text has too."""
-    packed = [(h, d) for b in batches for h, d in zip(b.column(1).to_pylist(), b.column(2).to_pylist())]
-    h = np.frombuffer(b"".join(p[0] for p in packed), np.uint32)
-    d = np.frombuffer(b"".join(p[1] for p in packed), np.int64)
-    del packed
-    if not len(h):
-        return
-    order = np.argsort(h)
-    h, d = h[order], d[order]
-    first = np.flatnonzero(np.concatenate([[True], h[1:] != h[:-1]]))
-    shared = np.minimum.reduceat(d, first) != np.maximum.reduceat(d, first)
-    keep = np.repeat(shared, np.diff(np.concatenate([first, [len(h)]])))
-    h, d = h[keep], d[keep]
-    order = np.argsort(d, kind="stable")
-    h, d = h[order], d[order]
-    cuts = np.flatnonzero(np.concatenate([np.ones(min(1, len(d)), bool), np.diff(d) != 0]))
+def _packed(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """All hashes and marks of rows (_, hashes, marks)."""
+    rows = [(h, m) for b in batches for h, m in zip(b.column(1).to_pylist(), b.column(2).to_pylist())]
+    return np.frombuffer(b"".join(r[0] for r in rows), np.uint32), np.frombuffer(b"".join(r[1] for r in rows), np.int64)
+
+
+def _repeated_anchors(parts: int):
+    """(part, hashes, marks): the anchors that more than one text has, now dealt out by text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        h, m = _packed(batches)
+        if not len(h):
+            return
+        order = np.argsort(h)
+        h, m = h[order], m[order]
+        first = np.flatnonzero(np.concatenate([[True], h[1:] != h[:-1]]))
+        shared = np.minimum.reduceat(m, first) != np.maximum.reduceat(m, first)
+        keep = np.repeat(shared, np.diff(np.concatenate([first, [len(h)]])))
+        h, m = h[keep], m[keep]
+        part = (m % parts).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        h, m, part = h[order], m[order], part[order]
+        cuts = np.flatnonzero(np.concatenate([np.ones(min(1, len(m)), bool), np.diff(part) != 0])).tolist()
+        spans = list(zip(cuts, [*cuts[1:], len(m)]))
+        yield pa.RecordBatch.from_arrays([pa.array(part[cuts]), pa.array([h[a:b].tobytes() for a, b in spans], pa.binary()),
+                                          pa.array([m[a:b].tobytes() for a, b in spans], pa.binary())], ["part", "hashes", "marks"])
+    return run
+
+
+def _by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(mark, hashes): one row per text with its repeated anchors."""
+    h, m = _packed(batches)
+    order = np.argsort(m, kind="stable")
+    h, m = h[order], m[order]
+    cuts = np.flatnonzero(np.concatenate([np.ones(min(1, len(m)), bool), np.diff(m) != 0])).tolist()
     for i in range(0, len(cuts), 50_000):
-        some = cuts[i:i + 50_001].tolist() + [len(d)] * (i + 50_001 > len(cuts))
-        yield pa.RecordBatch.from_arrays([pa.array(d[some[:-1]]), pa.array([np.unique(h[a:b]).tobytes() for a, b in zip(some, some[1:])], pa.binary())],
+        some = [*cuts[i:i + 50_001], len(m)][:50_001]
+        yield pa.RecordBatch.from_arrays([pa.array(m[some[:-1]]), pa.array([np.unique(h[a:b]).tobytes() for a, b in zip(some, some[1:])], pa.binary())],
                                          ["mark", "hashes"])
 
 
@@ -126,7 +143,7 @@ def _repeated_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarr
             wanted = np.zeros(len(h), bool)
             for k in range(len(ids)):
                 own = slice(bounds[k], bounds[k + 1])
-                wanted[own] = np.isin(short[own], np.frombuffer(b"".join(next(hashes)), np.uint32))
+                wanted[own] = np.isin(short[own], np.frombuffer(next(hashes), np.uint32))
             owner, start, count, back = owner[wanted], start[wanted], count[wanted], back[wanted]
             runs = [texts[o][s:s + n + LENGTH - 1] for o, s, n in zip(owner.tolist(), start.tolist(), count.tolist())]
             leads = np.frombuffer(b"".join(r[b:b + 8] for r, b in zip(runs, back.tolist())), ">u8").astype(np.uint64)
@@ -287,8 +304,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     # Of equal texts, only the first can have anything of its own.
     repeated = (texts.select(F.xxhash64("text"), "text").mapInArrow(_spread_anchors(parts), "part int, hashes binary, marks binary")
-                .repartition(parts, "part").mapInArrow(_repeated_anchors, "mark bigint, hashes binary")
-                .groupBy("mark").agg(F.collect_list("hashes").alias("hashes")))
+                .repartition(parts, "part").mapInArrow(_repeated_anchors(parts), "part int, hashes binary, marks binary")
+                .repartition(parts, "part").mapInArrow(_by_text, "mark bigint, hashes binary"))
     firsts = texts.groupBy("digest", F.xxhash64("text").alias("mark")).agg(F.min("id").alias("first"))
     marked = staged(firsts.join(repeated, "mark", "left").select("digest", "first", "hashes"), "repeated-anchors")
     own = marked.where("hashes is not null").select(F.col("first").alias("id"), "hashes")
