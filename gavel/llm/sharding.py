@@ -10,8 +10,6 @@ number of them and asks for finer ones only where a cut may fall.
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -93,8 +91,9 @@ def plan_cuts(groups: DataFrame, shards: int, max_points: int = MAX_POINTS) -> l
         return [(0, 0)] * (shards - 1)
 
     def points(gaps: list[tuple[int, int]], step: int) -> list[tuple[int, int, int]]:
-        within = reduce(or_, ((F.col("row") > after) & (F.col("row") <= upto) for after, upto in gaps))
-        gap = F.size(F.filter(F.array(*(F.lit(upto).cast("bigint") for _, upto in gaps)), lambda upto: upto < F.col("row")))
+        after, upto = (F.array(*(F.lit(gap[k]).cast("bigint") for gap in gaps)) for k in (0, 1))
+        gap = F.size(F.filter(upto, lambda row: row < F.col("row"))) + 1
+        within = (F.col("row") <= gaps[-1][1]) & (F.col("row") > F.try_element_at(after, gap))
         return [tuple(r) for r in groups.where(within)
                 .groupBy(gap.alias("gap"), F.floor(F.col("row") / step).alias("block"))
                 .agg(F.max("end").alias("end"), F.max("row").alias("row"), F.count(F.lit(1)).alias("n"))
