@@ -1,13 +1,4 @@
-"""Equi-joins that stay balanced when one key carries a large share of the rows.
-
-Marketplace bids are heavily skewed (one sale can hold a tenth of all bids or
-more). A plain shuffle join sends every row of that sale to one task. Here the hot
-keys of the large side are found from a small sample, their rows on the large side
-are spread over several salt values, and only the matching small-side rows are
-replicated once per salt. Replication is bounded by a row-count check on the small
-side's hot rows; past the bound the join falls back to Spark's own plan, where
-adaptive execution splits skewed partitions at run time.
-"""
+"""Keys that carry a large share of a table's rows, found from a small sample."""
 
 from __future__ import annotations
 
@@ -16,12 +7,6 @@ from pyspark.sql import functions as F
 
 DEFAULT_MIN_SHARE = 0.01
 DEFAULT_SAMPLE_FRACTION = 0.02
-DEFAULT_MAX_REPLICATED_ROWS = 100_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def hot_keys(df: DataFrame, key: Column | str, min_share: float = DEFAULT_MIN_SHARE,
@@ -40,72 +25,3 @@ def hot_keys(df: DataFrame, key: Column | str, min_share: float = DEFAULT_MIN_SH
     if total == 0:
         return []
     return [r["_k"] for r in rows if r["_g"] == 0 and r["_k"] is not None and r["_n"] >= min_share * total]
-
-
-def hot_keys_by_column(df: DataFrame, keys: list[str], min_share: float = DEFAULT_MIN_SHARE,
-                       sample_fraction: float = DEFAULT_SAMPLE_FRACTION, seed: int = 17) -> dict[str, list]:
-    """:func:`hot_keys` for several columns from one sample of ``df``.
-
-    Values are counted per column with map-side combining; only values holding at
-    least ``min_share`` of their column's sample reach the driver, at most
-    ``len(keys) / min_share`` of them.
-    """
-    sample = df.select(*keys).sample(fraction=sample_fraction, seed=seed)
-    pairs = sample.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("c"), F.col(k).cast("string").alias("v")) for i, k in enumerate(keys)])).alias("p"))
-    counts = pairs.groupBy(F.col("p.c").alias("c"), F.col("p.v").alias("v")).agg(F.count(F.lit(1)).alias("n"))
-    totals = counts.groupBy("c").agg(F.sum("n").alias("total"))
-    heavy = (counts.filter(F.col("v").isNotNull()).join(F.broadcast(totals), "c")
-             .filter(F.col("n") >= F.col("total") * F.lit(min_share)).collect())
-    types = {f.name: f.dataType for f in df.schema.fields}
-    out: dict[str, list] = {k: [] for k in keys}
-    for r in heavy:
-        k = keys[r["c"]]
-        out[k].append(_typed(r["v"], types[k]))
-    return out
-
-
-def _typed(text: str, dtype):
-    name = dtype.simpleString()
-    if name in ("tinyint", "smallint", "int", "bigint"):
-        return int(text)
-    if name in ("float", "double"):
-        return float(text)
-    return text
-
-
-def default_salts(spark) -> int:
-    """Salt count: one per shuffle partition, within [2, 4096]."""
-    return max(2, min(4096, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-
-
-def skew_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner", *,
-              hot: list | None = None, salts: int | None = None, salt_by: list[str] | None = None,
-              unique_small: bool = False, max_replicated_rows: int = DEFAULT_MAX_REPLICATED_ROWS) -> DataFrame:
-    """``big.join(small, key, how)`` with the hot keys of ``big`` salted.
-
-    ``how`` is one of inner, left, left_semi, left_anti. Result columns and rows are
-    exactly those of the plain join; only the physical distribution of the hot keys
-    changes. ``unique_small`` states that ``small`` has at most one row per key, which
-    bounds the replicated rows without counting them.
-    """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError("skew_join supports inner, left, left_semi and left_anti joins")
-    hot = hot_keys(big, key) if hot is None else list(hot)
-    if not hot:
-        return big.join(small, key, how)
-    salts = salts or default_salts(big.sparkSession)
-    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
-    small_hot = small.filter(is_hot)
-    if unique_small:
-        bounded = len(hot) * salts <= max_replicated_rows
-    else:
-        bounded = has_at_most(small_hot, max(1, max_replicated_rows // salts))
-    if not bounded:
-        return big.join(small, key, how)
-    row_hash = F.xxhash64(*[F.col(c) for c in (salt_by or big.columns)])
-    big_salted = big.withColumn("_salt", F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
-    small_salted = (small.filter(~is_hot).withColumn("_salt", F.lit(0).cast("bigint"))
-                    .unionByName(small_hot.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"),
-                                                                                   F.lit(salts - 1).cast("bigint"))))))
-    return big_salted.join(small_salted, [key, "_salt"], how).drop("_salt")

@@ -1,16 +1,12 @@
-"""Top-k with ties, without a global window.
+"""Top-k with ties.
 
-``rank() over (order by m desc)`` moves every row to one task. Instead the k largest
-metric values are taken with a bounded top-k (each task keeps k rows), their ranks
-are worked out from those k values alone, and the input is filtered to the rows at
-or above the k-th value. Every row strictly above the cut is among the k values,
-so ``1 + (number of rows with a larger metric)`` is known exactly for each kept row.
-The metric must be deterministic across re-execution (counts, or sums of exact types).
+Spark keeps only the rows ranked ``k`` or better of each task before it ranks the rest together,
+so the last task sees a few rows per task and the input is read once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -20,14 +16,5 @@ def top_k_with_ties(df: DataFrame, metric: str, k: int, rank_col: str = "rank")
     Rank is 1 plus the number of rows with a strictly larger metric. Rows with a NULL
     metric are not ranked.
     """
-    ranked = df.filter(F.col(metric).isNotNull())
-    values = [r[0] for r in ranked.select(metric).orderBy(F.desc(metric)).limit(k).collect()]
-    if not values:
-        return ranked.withColumn(rank_col, F.lit(None).cast("int")).limit(0)
-    cut = values[-1]
-    ranks = {}
-    for v in values:
-        ranks.setdefault(v, 1 + sum(1 for x in values if x > v))
-    lookup = F.create_map(*[x for v, r in ranks.items() for x in (F.lit(v), F.lit(r))])
-    return (ranked.filter(F.col(metric) >= F.lit(cut))
-            .withColumn(rank_col, F.element_at(lookup, F.col(metric)).cast("int")))
+    ranked = df.filter(F.col(metric).isNotNull()).withColumn(rank_col, F.rank().over(Window.orderBy(F.desc(metric))))
+    return ranked.filter(F.col(rank_col) <= k)

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from gavel.functions.parsing import (decimal_number, first_number, lenient_integer, strict_utc_date,
                                      strict_utc_timestamp, trim_spaces)
-from gavel.operators.joins import skew_join
 from gavel.operators.quality import quarantine_rows, ruleset_filter, ruleset_gate
 
 # The buyer rules: drop from silver and quarantine on violation.
@@ -139,15 +138,12 @@ def gold_sales(silver_sales_df: DataFrame) -> DataFrame:
     return silver_sales_df.select("sales_id", "sales_type", "sales_days")
 
 
-def gold_transactions(silver_tx: DataFrame, bridge: DataFrame, hot: list | None = None) -> DataFrame:
+def gold_transactions(silver_tx: DataFrame, bridge: DataFrame) -> DataFrame:
     """The bid fact table: each cleaned bid paired with every bridge row of its sale.
 
-    Hot sales are salted so that a sale holding a large share of all bids is joined
-    by many tasks (see :func:`gavel.operators.joins.skew_join`).
+    Adaptive execution splits a sale that holds a large share of all bids over many tasks.
     """
-    return (skew_join(silver_tx, bridge, "sales_id", "inner", hot=hot,
-                      salt_by=["transaction", "transactioner", "item_id", "datetime"])
-            .select(*FACT_COLUMNS))
+    return silver_tx.join(bridge, "sales_id").select(*FACT_COLUMNS)
 
 
 def gold_buyers(silver_buyers_df: DataFrame) -> DataFrame:

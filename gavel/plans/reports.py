@@ -2,9 +2,8 @@
 
 Every report is a function of DataFrames (the layer tables it reads) to a DataFrame.
 Aggregations use Spark's combining aggregates, so a hot sale, bidder or day is
-reduced map-side before any shuffle; joins against per-sale or per-item tables go
-through :func:`~gavel.operators.joins.skew_join`; rankings use the bounded
-:func:`~gavel.operators.ranking.top_k_with_ties` instead of a global window.
+reduced map-side before any shuffle; joins leave skewed keys to adaptive execution; rankings
+go through :func:`~gavel.operators.ranking.top_k_with_ties`.
 """
 
 from __future__ import annotations
@@ -17,7 +16,6 @@ from pyspark.sql import functions as F
 from gavel.functions.calendar import is_week_day
 from gavel.functions.parsing import (decimal_number, digit_shape, folded, is_strict_timestamp_text,
                                      lenient_integer, strict_utc_date, strict_utc_timestamp)
-from gavel.operators.joins import skew_join
 from gavel.operators.quality import all_hold, rule_report, verdict
 from gavel.operators.ranking import top_k_with_ties
 from gavel.operators.sequence import ordered_scan
@@ -30,11 +28,6 @@ def _unpivot(one_row: DataFrame, names: list[str], name_col: str, value_col: str
     return one_row.select(pairs.alias("p")).select(F.col("p.k").alias(name_col), F.col("p.v").alias(value_col))
 
 
-def exact_sum(c: str) -> F.Column:
-    """Sum of a DOUBLE column computed exactly, so ranking on it gives the same answer on every run."""
-    return F.sum(F.col(c).cast("decimal(38,12)")).cast("double")
-
-
 # ---------------------------------------------------------------- bidder and sale activity
 
 def buyer_activity(silver_tx: DataFrame) -> DataFrame:
@@ -59,7 +52,7 @@ def top_items_by_bids(silver_tx: DataFrame, k: int = 10) -> DataFrame:
 def top_sellers_by_amount(fact: DataFrame, k: int = 10) -> DataFrame:
     """The sellers ranked ``k`` or better by total bid amount on their sales (ties kept)."""
     per_seller = (fact.filter(F.col("seller_id").isNotNull()).groupBy("seller_id")
-                  .agg(exact_sum("transaction").alias("amount"), F.count(F.lit(1)).alias("bids")))
+                  .agg(F.sum("transaction").alias("amount"), F.count(F.lit(1)).alias("bids")))
     return top_k_with_ties(per_seller, "amount", k).select("rank", "seller_id", "amount", "bids")
 
 
@@ -130,8 +123,7 @@ def multi_seller_sales(silver_tx: DataFrame, bridge: DataFrame) -> DataFrame:
 def unmatched_transactions(silver_tx: DataFrame, bridge: DataFrame) -> DataFrame:
     """Cleaned bids the fact table drops: NULL sale id, or a sale with no bridge row."""
     sales_on_bridge = bridge.select("sales_id").filter(F.col("sales_id").isNotNull()).distinct()
-    return skew_join(silver_tx, sales_on_bridge, "sales_id", "left_anti", unique_small=True,
-                     salt_by=["transaction", "transactioner", "item_id", "datetime"])
+    return silver_tx.join(sales_on_bridge, "sales_id", "left_anti")
 
 
 def hot_sale_report(bronze_tx: DataFrame, k: int = 5) -> DataFrame:
@@ -169,8 +161,7 @@ def days_per_sale(sales_dim: DataFrame) -> DataFrame:
 
 def bids_with_days(silver_tx: DataFrame, sales_dim: DataFrame) -> DataFrame:
     """Each cleaned bid once, with its sale's duration (NULL when the sale or its digits are missing)."""
-    return skew_join(silver_tx, days_per_sale(sales_dim), "sales_id", "left", unique_small=True,
-                     salt_by=["transaction", "transactioner", "item_id", "datetime"])
+    return silver_tx.join(days_per_sale(sales_dim), "sales_id", "left")
 
 
 def bid_amount_quantiles(silver_tx: DataFrame, sales_dim: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -401,49 +392,3 @@ def quarantine_inspection(quarantined: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("quarantined"),
         F.count_if(F.col("transaction").isNull()).alias("missing_amount"),
         F.count_if(F.col("transactioner").isNull()).alias("missing_bidder"))
-
-
-def buyers_valid_email(bronze_buyers: DataFrame) -> DataFrame:
-    """Feed rows accepted by the email rule alone."""
-    return bronze_buyers.filter(verdict(BUYER_RULES["valid_email"]))
-
-
-def sales_gate_report(bronze_sales: DataFrame, rules: dict) -> DataFrame:
-    """Per gate rule: rows passing and failing (no error; see the sales gate job)."""
-    return rule_report(bronze_sales, rules)
-
-
-# ---------------------------------------------------------------- reconciliation
-
-def layer_reconciliation(bronze_buyers: DataFrame, bronze_tx: DataFrame, bridge: DataFrame,
-                         silver_sales_df: DataFrame) -> DataFrame:
-    """Row-count checks between layers, as ``(check, value)`` rows.
-
-    Each layer is counted in one scan; the fact table's size and fan-out come from
-    per-sale bid and seller counts (bids times sellers), so the fact table itself is
-    never built.
-    """
-    buyer_ok = all_hold(BUYER_RULES)
-    buyers = bronze_buyers.agg(F.count(F.lit(1)).alias("bronze"), F.count_if(buyer_ok).alias("silver"),
-                               F.count_if(~buyer_ok).alias("quarantine")).select(
-        F.col("bronze").alias("buyers_bronze"), F.col("silver").alias("buyers_silver"),
-        F.col("quarantine").alias("buyers_quarantine"),
-        (F.col("bronze") - F.col("silver") - F.col("quarantine")).alias("buyers_unaccounted"))
-    raw_ok = F.col("transaction").isNotNull() & F.col("transactioner").isNotNull()
-    typed_ok = raw_ok & decimal_number("transaction").isNotNull()
-    bids = bronze_tx.agg(F.count(F.lit(1)).alias("bronze"), F.count_if(typed_ok).alias("silver"),
-                         F.count_if(~raw_ok).alias("quarantine")).select(
-        F.col("bronze").alias("bids_bronze"), F.col("silver").alias("bids_silver"),
-        F.col("quarantine").alias("bids_quarantine"),
-        (F.col("bronze") - F.col("silver") - F.col("quarantine")).alias("bids_lost"))
-    per_sale = silver_transactions(bronze_tx).groupBy("sales_id").agg(F.count(F.lit(1)).alias("bids"))
-    fact = (per_sale.join(_sellers_per_sale(bridge), "sales_id", "left")
-            .agg(F.sum("bids").alias("silver"),
-                 F.sum(F.when(F.col("sellers").isNotNull(), F.col("bids"))).alias("matched"),
-                 F.sum(F.col("bids") * F.col("sellers")).alias("fact_rows"))
-            .select((F.coalesce("silver", F.lit(0)) - F.coalesce("matched", F.lit(0))).alias("bids_unmatched"),
-                    F.coalesce("fact_rows", F.lit(0)).alias("fact_rows"),
-                    (F.coalesce("fact_rows", F.lit(0)) - F.coalesce("matched", F.lit(0))).alias("fact_extra")))
-    sales = silver_sales_df.agg((F.count(F.lit(1)) - F.countDistinct("sales_id")).alias("sales_dup_ids"))
-    parts = [_unpivot(df, df.columns, "check", "value") for df in (buyers, bids, fact, sales)]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])

@@ -2,46 +2,44 @@
 
 Dimension keys are not unique (a sale, item or seller may have several spellings,
 a username several buyer versions), so each dimension is first reduced to one row
-per key, choosing a fixed version: the longest duration and smallest type text for
-a sale, the smallest title and description for an item, the smallest name/email/
-username for a seller, the latest version for a buyer username. Every fact row
+per key, always one whole version: of a sale the one with the longest duration, then the
+smallest type text; of an item the smallest title, then description; of a seller the smallest
+name, email and username; of a buyer username the latest. NULLs come last. Every fact row
 therefore appears exactly once in the result. Calendar attributes are computed from
-the bid date. The per-sale, per-item and per-bidder joins are salted for hot keys.
+the bid date.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavel.functions.calendar import calendar_columns
-from gavel.operators.joins import hot_keys_by_column, skew_join
 from gavel.operators.latest import ascending_nulls_last, first_per_key, newest_first
 from gavel.plans.buyers import update_time
 
-SALT_BY = ["transaction", "transactioner", "item_id", "datetime"]
+
+def _smallest(*columns: str) -> list[Column]:
+    return [key for c in columns for key in ascending_nulls_last(F.col(c))]
+
+
+def _one_version(dimension: DataFrame, key: str, preference: list[Column]) -> DataFrame:
+    """One whole row of ``dimension`` per key."""
+    return first_per_key(dimension.withColumnRenamed(key, "_key"), F.col("_key"), key, [*preference]).drop("_key")
 
 
 def fact_with_dimensions(fact: DataFrame, sales_dim: DataFrame, items_dim: DataFrame,
                          sellers_dim: DataFrame, buyers_dim: DataFrame) -> DataFrame:
-    sales = (sales_dim.filter(F.col("sales_id").isNotNull()).groupBy("sales_id")
-             .agg(F.max("sales_days").alias("sales_days"), F.min("sales_type").alias("sales_type")))
-    items = (items_dim.filter(F.col("item_id").isNotNull()).groupBy("item_id")
-             .agg(F.min(F.struct("item", "item_description")).alias("i"))
-             .select("item_id", F.col("i.item").alias("item"), F.col("i.item_description").alias("item_description")))
-    sellers = (sellers_dim.filter(F.col("seller_id").isNotNull()).groupBy("seller_id")
-               .agg(F.min(F.struct("name", "email", "username")).alias("s"))
-               .select("seller_id", F.col("s.name").alias("seller_name"), F.col("s.email").alias("seller_email"),
-                       F.col("s.username").alias("seller_username")))
+    sales = _one_version(sales_dim, "sales_id", [F.col("sales_days").isNull(), -F.col("sales_days"), *ascending_nulls_last(F.col("sales_type"))])
+    items = _one_version(items_dim, "item_id", _smallest("item", "item_description"))
+    sellers = (_one_version(sellers_dim, "seller_id", _smallest("name", "email", "username"))
+               .withColumnsRenamed({c: f"seller_{c}" for c in ("name", "email", "username")}))
     pref = newest_first(update_time()) + ascending_nulls_last(F.col("id"))
     buyers = (first_per_key(buyers_dim, F.col("username"), "transactioner", pref)
               .select("transactioner", F.col("id").alias("buyer_id"), F.col("name").alias("buyer_name"),
                       F.col("email").alias("buyer_email"), F.col("country").alias("buyer_country")))
-    hot = hot_keys_by_column(fact, ["sales_id", "item_id", "seller_id", "transactioner"])
-    out = skew_join(fact, sales, "sales_id", "left", hot=hot["sales_id"], salt_by=SALT_BY, unique_small=True)
-    out = skew_join(out, items, "item_id", "left", hot=hot["item_id"], salt_by=SALT_BY, unique_small=True)
-    out = skew_join(out, sellers, "seller_id", "left", hot=hot["seller_id"], salt_by=SALT_BY, unique_small=True)
-    out = skew_join(out, buyers, "transactioner", "left", hot=hot["transactioner"], salt_by=SALT_BY, unique_small=True)
+    out = (fact.join(sales, "sales_id", "left").join(items, "item_id", "left")
+           .join(sellers, "seller_id", "left").join(buyers, "transactioner", "left"))
     cal = [c for c in calendar_columns(F.col("date_transaction"))][2:]
     return out.select(*fact.columns, "sales_type", "sales_days", "item", "item_description", "seller_name",
                       "seller_email", "seller_username", "buyer_id", "buyer_name", "buyer_email", "buyer_country",

@@ -78,20 +78,24 @@ class Warehouse:
         """Make table ``name`` read the complete data folder ``target`` and set its metadata."""
         props = {LAYER_PROPERTY: layer, **(properties or {})}
         q = self.qualified(name)
-        if self.exists(name):
-            new_schema = self.spark.read.parquet(target).schema
-            if new_schema != self.read(name).schema:
-                # The catalog keeps a table's schema; a changed feed layout needs a new entry.
-                self.spark.sql(f"DROP TABLE {q}")
-        if self.exists(name):
+        if self.exists(name) and self.spark.read.parquet(target).schema == self.read(name).schema:
+            # What the old contents were built from must not outlive them.
+            stale = [p for p in self.properties(name) if p.startswith("gavel.") and p != LAYER_PROPERTY]
+            if stale:
+                self.spark.sql(f"ALTER TABLE {q} UNSET TBLPROPERTIES IF EXISTS ({', '.join(map(_quote, stale))})")
             self.spark.sql(f"ALTER TABLE {q} SET LOCATION {_quote(target)}")
             prop_sql = ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in {**props, "comment": comment}.items())
             self.spark.sql(f"ALTER TABLE {q} SET TBLPROPERTIES ({prop_sql})")
             self.spark.sql(f"REFRESH TABLE {q}")
-        else:
-            prop_sql = ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in props.items())
-            self.spark.sql(f"CREATE TABLE {q} USING parquet LOCATION {_quote(target)} "
-                           f"COMMENT {_quote(comment)} TBLPROPERTIES ({prop_sql})")
+            return
+        # The catalog keeps a table's schema, so a changed layout needs a new entry; the old one stays until that exists.
+        fresh = self.qualified(f"{name}_{uuid.uuid4().hex[:8]}")
+        prop_sql = ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in props.items())
+        self.spark.sql(f"CREATE TABLE {fresh} USING parquet LOCATION {_quote(target)} "
+                       f"COMMENT {_quote(comment)} TBLPROPERTIES ({prop_sql})")
+        if self.exists(name):
+            self.spark.sql(f"DROP TABLE {q}")
+        self.spark.sql(f"ALTER TABLE {fresh} RENAME TO {q}")
 
     def rewrite(self, name: str, transform) -> DataFrame:
         """Replace table ``name`` with ``transform(current contents)``, keeping its metadata.

@@ -6,7 +6,6 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from gavel.operators.joins import skew_join
 from gavel.operators.latest import ascending_nulls_last, first_per_key
 from gavel.operators.ranking import top_k_with_ties
 from gavel.operators.sequence import ordered_scan
@@ -21,15 +20,6 @@ def _skewed(spark, n=3000, seed=3):
     return spark.createDataFrame(rows, "k int, t int, v string")
 
 
-def test_skew_join_matches_plain_join(spark):
-    big = _skewed(spark)
-    small = spark.createDataFrame([(7, "x"), (7, "y"), (3, "z"), (None, "n"), (99, "w")], "k int, s string")
-    for how in ["inner", "left", "left_semi", "left_anti"]:
-        want = big.join(small, "k", how)
-        got = skew_join(big, small, "k", how, hot=[7, 3], salts=5)
-        assert got.columns == want.columns
-        assert bag(got.collect()) == bag(want.collect()), how
-
 
 def test_ordered_scan_matches_windows(spark):
     df = _skewed(spark).withColumn("amount", F.col("t") * 1.5)
