@@ -6,8 +6,10 @@ empty bin copies the first filled bin in an order of its own (optimal densificat
 form bands; documents that agree on a band share a bucket. In a bucket, everyone is compared
 with its smallest document only, so a group of thousands of copies gives thousands of pairs, not
 millions. Documents that this leaves apart from others in their bucket are then compared
-with those, unless their similarities to the common document rule a link out.
-Every link is confirmed on the full sets.
+with those, unless their sizes, their similarities to the common document or their bitmaps rule
+a link out. A bitmap has one bit for each part of the hash space, set where a set has an odd number
+of shingles; two sets differ in at least as many shingles as their bitmaps do in bits, so this loses
+no link. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ WORDS = 5
 PERCENT = 75
 BANDS, ROWS = 48, 6
 BINS = BANDS * ROWS
+BITMAP_WORDS = 16
 LOWER = np.arange(256, dtype=np.uint8) + 32 * np.isin(np.arange(256), np.arange(65, 91)).astype(np.uint8)
 #: For each bin, the order in which it looks for a filled one.
 DETOURS = np.argsort(np.random.default_rng(11).random((BINS, BINS)), axis=1)
@@ -88,9 +91,18 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), n, one, two, bands], ["id", "n", "one", "two", "bands"])
 
 
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    """For each part of the hash space, whether it holds an odd number of the shingles: packed into 64-bit words."""
+    size = 64 * BITMAP_WORDS
+    counts = np.bincount((shingles % np.uint64(size)).astype(np.int64), minlength=size)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.uint64)
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for ids, texts in text_chunks(batches):
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), _lists(list(shingle_sets(texts)))], ["id", "shingles"])
+        sets = list(shingle_sets(texts))
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), _lists(sets), _lists([bitmap(s) for s in sets])],
+                                         ["id", "shingles", "bitmap"])
 
 
 def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -126,7 +138,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     buckets = staged(keys.join(shared.select("band", "centre"), "band"), "buckets")
 
     sets = staged(texts.join(buckets.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
-                  .select("id", "text").mapInArrow(_sets, "id bigint, shingles array<bigint>"), "shingles")
+                  .select("id", "text").mapInArrow(_sets, "id bigint, shingles array<bigint>, bitmap array<bigint>"), "shingles")
     star = staged(_compare(buckets.where("id > centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct(), sets), "stars")
     linked = F.col("shared") * 100 >= F.col("all") * PERCENT
     found = connected_components(star.where(linked).select("a", "b"))
@@ -137,14 +149,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .join(star.select(F.col("a").alias("centre"), F.col("b").alias("id"), distance.alias("away")), ["centre", "id"], "left")
               .select("band", "id", "n", "centre", "group", F.coalesce("away", F.lit(0.0)).alias("away")))
     split = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("band")
-    placed = staged(placed.join(split, "band"), "split-buckets")
+    placed = staged(placed.join(split, "band").join(sets.select("id", "bitmap"), "id"), "split-buckets")
     middle = placed.where("id = centre").select("band", F.col("group").alias("middle"))
     apart = placed.join(middle, "band").where("group <> middle").alias("x")
     y = placed.where("id <> centre").alias("y")
     limit = 1 - PERCENT / 100 + 1e-9
+    differing = sum(F.bit_count(F.col("x.bitmap")[k].bitwiseXOR(F.col("y.bitmap")[k])) for k in range(BITMAP_WORDS))
     pairs = (apart.join(y, F.col("x.band") == F.col("y.band"))
              .where((F.col("x.group") != F.col("y.group")) & (F.abs(F.col("x.away") - F.col("y.away")) <= limit)
-                    & (F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * PERCENT))
+                    & (F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * PERCENT)
+                    & (differing * (100 + PERCENT) <= (F.col("x.n") + F.col("y.n")) * (100 - PERCENT)))
              .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
     more = staged(_compare(pairs, sets).where(linked), "late-links")
     groups = connected_components(star.where(linked).select("a", "b").unionByName(more.select("a", "b")))

@@ -15,7 +15,7 @@ from gavel.llm.exact import directory, drop_exact_duplicates, exact_duplicates
 from gavel.llm.language import identify_languages
 from gavel.llm.lattice import Lattice, score_documents
 from gavel.llm.mixing import mix_documents
-from gavel.llm.near import near_duplicates
+from gavel.llm.near import bitmap, near_duplicates
 from gavel.llm.passages import remove_repeated_passages
 from gavel.llm.queries import tokenizer_file
 from gavel.llm.sharding import GroupEnds, shard_documents, smallest_capacity
@@ -209,3 +209,22 @@ def test_components(spark):
     edges = [(5, 9), (9, 2), (7, 7), (20, 21), (21, 22), (22, 23), (None, 3), (2, 5)]
     got = {r["id"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
     assert {k: v for k, v in got.items() if k != v} == {5: 2, 9: 2, 21: 20, 22: 20, 23: 20}
+
+
+def test_bitmaps_never_overstate_a_difference():
+    random = np.random.default_rng(5)
+    pool = random.integers(0, 1 << 63, 600, dtype=np.uint64)
+    for size in (1, 40, 500):
+        a, b = (np.unique(random.choice(pool, size)) for _ in range(2))
+        bits = sum(int(x).bit_count() for x in bitmap(a) ^ bitmap(b))
+        assert bits <= len(np.setxor1d(a, b)) and not (bitmap(a) ^ bitmap(a.copy())).any()
+
+
+def test_near_duplicates_in_a_chain(spark):
+    """Made-up texts, each like its neighbours only: most are too far from the smallest document to be linked with it."""
+    words = [f"w{k}" for k in range(200)]
+    rows = [(k, " ".join(words[6 * k:6 * k + 120])) for k in range(12)]
+    sets = {k: {tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)} for k, t in rows}
+    assert all(100 * len(sets[k] & sets[k + 1]) >= 75 * len(sets[k] | sets[k + 1]) for k in range(11))
+    got = by_id(near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    assert {r["component_id"] for r in got.values()} == {0}
