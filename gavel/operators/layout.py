@@ -20,16 +20,14 @@ from pyspark.sql import functions as F
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 
+def input_files(df: DataFrame) -> DataFrame:
+    """One row per file with rows that a file-based DataFrame reads: ``file_path``, ``file_size``, ``file_modification_time``."""
+    return df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+
+
 def total_bytes(df: DataFrame) -> int:
-    """Total size of the files a file-based DataFrame reads, from the file system's metadata."""
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    size = 0
-    for f in df.inputFiles():
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        size += p.getFileSystem(conf).getFileStatus(p).getLen()
-    return size
+    """Total size of the files a file-based DataFrame reads."""
+    return input_files(df).agg(F.sum("file_size")).first()[0] or 0
 
 
 def clustered(df: DataFrame, column: str) -> DataFrame:

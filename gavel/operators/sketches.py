@@ -2,9 +2,8 @@
 
 Each task keeps at most ``k`` counters: counts of the current Arrow batch are added
 to them, and when more than ``k`` remain the (k+1)-th largest count is subtracted
-from all and non-positive counters are dropped. Task summaries are merged the same
-way in one final task, whose input is bounded by ``tasks * k`` rows whatever the
-data size. Every estimate is at most the true count and at least the true count
+from all and non-positive counters are dropped. The tasks' counters are then added up
+per item by an ordinary aggregation, so no task receives all of them. Every estimate is at most the true count and at least the true count
 minus ``N / (k + 1)``, where ``N`` is the number of counted rows.
 """
 
@@ -15,8 +14,11 @@ import sys
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gavel.sources.staging import staged
+
 # Ship this module's task functions by value, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -45,17 +47,6 @@ def _task_summary(key: str, k: int):
     return run
 
 
-def _final(k: int, min_share: float, error_share: float, out_key: str, out_count: str):
-    def run(batches):
-        parts = list(batches)
-        pdf = pd.concat(parts) if parts else pd.DataFrame({"item": [], "n": [], "rows": []})
-        total = int(pdf["rows"].sum())
-        counts = _prune(pdf.dropna(subset=["item"]).groupby("item")["n"].sum().astype("int64"), k)
-        keep = counts[counts >= (min_share - error_share) * total]
-        yield pd.DataFrame({out_key: keep.index.astype(str), out_count: keep.values.astype("int64")})
-    return run
-
-
 def frequent_items(df: DataFrame, key: str, min_share: float = 0.01, k: int = 1000,
                    out_count: str = "estimate") -> DataFrame:
     """Values of string column ``key`` holding at least ``min_share`` of all rows, with lower-bound counts.
@@ -64,7 +55,7 @@ def frequent_items(df: DataFrame, key: str, min_share: float = 0.01, k: int = 10
     or above ``min_share`` is returned; a returned value holds at least
     ``min_share - 1/(k+1)`` of the rows.
     """
-    error_share = 1.0 / (k + 1)
-    schema = T.StructType([T.StructField(key, T.StringType()), T.StructField(out_count, T.LongType())])
-    summaries = df.select(key).mapInPandas(_task_summary(key, k), SUMMARY_SCHEMA)
-    return summaries.repartition(1).mapInPandas(_final(k, min_share, error_share, key, out_count), schema)
+    summaries = staged(df.select(key).mapInPandas(_task_summary(key, k), SUMMARY_SCHEMA), "frequent-items")
+    total = summaries.agg(F.sum("rows")).first()[0] or 0
+    return (summaries.where(F.col("item").isNotNull()).groupBy(F.col("item").alias(key)).agg(F.sum("n").alias(out_count))
+            .where(F.col(out_count) >= (min_share - 1 / (k + 1)) * total))

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import gavel
+from gavel.operators.layout import input_files
 from gavel.plans import model
 from gavel.sources.feeds import FeedFolder
 from gavel.sources.warehouse import FINGERPRINT_PROPERTY, Warehouse
@@ -62,15 +63,11 @@ def layer_of(name: str) -> str:
 
 def input_fingerprint(frames: list[DataFrame]) -> str:
     """Fingerprint of the input files (path, size, modification time) and the library version."""
-    spark = frames[0].sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     h = hashlib.sha256(gavel.__version__.encode())
     for df in frames:
-        for f in sorted(df.inputFiles()):
-            p = jvm.org.apache.hadoop.fs.Path(f)
-            st = p.getFileSystem(conf).getFileStatus(p)
-            h.update(f"{f}|{st.getLen()}|{st.getModificationTime()}\n".encode())
+        file = [F.col("file_path"), F.col("file_size"), F.col("file_modification_time")]
+        sums = [F.sum(F.xxhash64(F.lit(seed), *file).cast("decimal(38,0)")) for seed in (1, 2)]
+        h.update(str(tuple(input_files(df).agg(F.count(F.lit(1)), *sums).first())).encode())
     return h.hexdigest()[:32]
 
 

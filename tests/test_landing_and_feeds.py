@@ -76,5 +76,26 @@ def test_incremental_load_takes_each_file_once(spark, tmp_path):
     for _ in range(2):
         summary = landing.append_landed_files(spark.createDataFrame(later, schema), str(tmp_path)).collect()
         assert [(r.feed, r.files, r.rows) for r in summary] == [("buyers", 2, 3)]
-    ids = sorted(r.id for r in spark.read.parquet(f"{tmp_path}/buyers").collect())
+    ids = sorted(r.id for r in landing.landed_rows(spark, str(tmp_path), "buyers").collect())
     assert ids == ["1", "2", "3"]
+
+
+def test_a_load_that_dies_part_way_is_loaded_anew(spark, tmp_path, monkeypatch):
+    # made-up landed files for the test
+    rows = [("landing/transactions/d/a.csv", 1, "salesid,item"), ("landing/transactions/d/a.csv", 2, "1,cup"),
+            ("landing/buyers/d/b.csv", 1, "id,name"), ("landing/buyers/d/b.csv", 2, "2,Bo"), ("landing/buyers/d/b.csv", 3, "3,Cy")]
+    lines, scan = spark.createDataFrame(rows, "file_path string, line_no int, line string"), landing.scan_feed
+
+    def dies(lines, feed):
+        if feed == "buyers":
+            raise OSError("disk lost")
+        return scan(lines, feed)
+
+    monkeypatch.setattr(landing, "scan_feed", dies)
+    with pytest.raises(OSError):
+        landing.append_landed_files(lines, str(tmp_path))
+    assert landing.landed_rows(spark, str(tmp_path), "transactions") is None
+    monkeypatch.undo()
+    summary = landing.append_landed_files(lines, str(tmp_path)).collect()
+    assert sorted(map(tuple, summary)) == [("buyers", 1, 2), ("transactions", 1, 1)]
+    assert landing.landed_rows(spark, str(tmp_path), "transactions").count() == 1
