@@ -30,6 +30,10 @@ DISCOUNT = 0.5
 HELD_WORDS = 300_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 LONGEST_PIECE = 24
+#: A small table over the first bits of hashes tells which strings cannot be a piece, or begin a longer one.
+FILTER_BITS = 20
+FILTER_SHIFT = np.uint64(64 - FILTER_BITS)
+ENDS, GOES_ON = np.uint8(1), np.uint8(2)
 
 
 def vocabulary_pieces(tokenizer_file: str) -> list[tuple[int, ...]]:
@@ -64,23 +68,32 @@ class Lattice:
         keys = np.zeros(len(pieces), np.uint64)
         sizes = np.array([len(p) for p in pieces])
         self.longest = int(sizes.max())
+        self.filter = np.zeros(1 << FILTER_BITS, np.uint8)
         for k in range(self.longest):
             rows = np.flatnonzero(sizes > k)
             keys[rows] = _step(keys[rows], np.array([pieces[r][k] for r in rows]))
+            self.filter[keys[rows[sizes[rows] > k + 1]] >> FILTER_SHIFT] |= GOES_ON
+        self.filter[keys >> FILTER_SHIFT] |= ENDS
         self.order = np.argsort(keys)
         self.keys = keys[self.order]
 
     def arcs(self, words: np.ndarray) -> list[tuple[int, int, np.ndarray, np.ndarray]]:
         """For words of one length, a row of symbols each: (start, end, rows, pieces), by start."""
-        found, length = [], words.shape[1]
-        for start in range(length):
-            h = np.zeros(len(words), np.uint64)
-            for end in range(start + 1, min(length, start + self.longest) + 1):
-                h = _step(h, words[:, end - 1])
-                at = np.minimum(np.searchsorted(self.keys, h), len(self.keys) - 1)
-                rows = np.flatnonzero(self.keys[at] == h)
-                if len(rows):
-                    found.append((start, end, rows, self.order[at[rows]]))
+        found, symbols = [], np.ascontiguousarray(words.T)
+        for start in range(len(symbols)):
+            rows, h = np.arange(len(words)), np.zeros(len(words), np.uint64)
+            for end in range(start + 1, min(len(symbols), start + self.longest) + 1):
+                h = _step(h, symbols[end - 1][rows])
+                seen = self.filter[h >> FILTER_SHIFT]
+                some = np.flatnonzero(seen & ENDS)
+                at = np.minimum(np.searchsorted(self.keys, h[some]), len(self.keys) - 1)
+                same = self.keys[at] == h[some]
+                if same.any():
+                    found.append((start, end, rows[some[same]], self.order[at[same]]))
+                on = np.flatnonzero(seen & GOES_ON)
+                if not len(on):
+                    break
+                rows, h = rows[on], h[on]
         return found
 
     def forward(self, arcs: list, shape: tuple[int, int]) -> np.ndarray:
