@@ -17,6 +17,29 @@ from pyspark.sql import functions as F
 from gavel.functions.calendar import calendar_columns
 
 
+#: The calendar for the whole years of the bid dates in the view ``cleaned_bids``, as one SQL query.
+CALENDAR_QUERY = """
+SELECT year(day) * 10000 + month(day) * 100 + day(day) AS date_int,
+       day AS calendar_date,
+       year(day) AS calendar_year,
+       date_format(day, 'MMMM') AS calendar_month,
+       month(day) AS month_of_year,
+       date_format(day, 'EEEE') AS calendar_day,
+       dayofweek(day) AS day_of_week,
+       weekday(day) + 1 AS day_of_week_start_monday,
+       if(weekday(day) < 5, 'Y', 'N') AS is_week_day,
+       day(day) AS day_of_month,
+       if(day = last_day(day), 'Y', 'N') AS is_last_day_of_month,
+       dayofyear(day) AS day_of_year,
+       weekofyear(day) AS week_of_year_iso,
+       quarter(day) AS quarter_of_year,
+       current_timestamp() AS _timestamp
+FROM (SELECT explode(sequence(trunc(min(date_transaction), 'YEAR'),
+                              date_add(add_months(trunc(max(date_transaction), 'YEAR'), 12), -1))) AS day
+      FROM cleaned_bids)
+"""
+
+
 def _now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
 

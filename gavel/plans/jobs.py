@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gavel.operators.layout import clustered
 from gavel.operators.quality import RuleViolation, failure_counts, rule_filter, rule_report
@@ -20,7 +21,7 @@ from gavel.plans import calendar, model, reports
 from gavel.plans.refresh import COMMENTS, refresh_warehouse
 from gavel.sources import landing
 from gavel.sources.feeds import FeedFolder, path_scan
-from gavel.sources.warehouse import Warehouse
+from gavel.sources.warehouse import LAYER_PROPERTY, Warehouse
 
 
 def _feeds(folder: str) -> FeedFolder:
@@ -347,6 +348,17 @@ def calendar_for_range(spark: SparkSession, folder: str) -> DataFrame:
     return calendar.calendar_for_range(_silver_tx(spark, folder))
 
 
+def table_from_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the calendar of the bid dates as ``dim_calendar`` from its SQL text; returns what the stored table holds."""
+    _silver_tx(spark, folder).createOrReplaceTempView("cleaned_bids")
+    wh = Warehouse(spark)
+    stored = wh.publish_query(calendar.CALENDAR_QUERY, "dim_calendar", "gold", "Calendar dimension for the gold layer")
+    return stored.agg(F.count(F.lit(1)).alias("row_count"), F.min("calendar_date").alias("first_day"),
+                      F.max("calendar_date").alias("last_day")).select(
+        F.lit("dim_calendar").alias("table_name"), F.lit(wh.comment("dim_calendar")).alias("comment"),
+        F.lit(wh.properties("dim_calendar")[LAYER_PROPERTY]).alias("layer"), "row_count", "first_day", "last_day")
+
+
 def item_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Items with several titles or descriptions, with bids per version."""
     return reports.item_versions(_silver_tx(spark, folder))
@@ -377,6 +389,28 @@ def buyers_current(spark: SparkSession, folder: str) -> DataFrame:
     return buyer_versions.current_buyers(model.silver_buyers(_feeds(folder).buyers(spark)))
 
 
+def buyers_current_by_username(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest version of each cleaned buyer per login name, the key by which bids refer to buyers."""
+    return buyer_versions.current_buyers_by_username(model.silver_buyers(_feeds(folder).buyers(spark)))
+
+
+def bids_with_buyer_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cleaned bid with the buyer record that was current when the bid was placed."""
+    return buyer_versions.bids_with_buyer_as_of(_silver_tx(spark, folder), model.silver_buyers(_feeds(folder).buyers(spark)))
+
+
+def quarantine_buyers_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined buyer rows repaired from a valid record of the same buyer."""
+    raw = _feeds(folder).buyers(spark)
+    return buyer_versions.repaired_buyers(model.quarantine_buyers(raw), model.silver_buyers(raw))
+
+
+def own_sale_bids(spark: SparkSession, folder: str) -> DataFrame:
+    """Sellers who bid on their own sales, and whether such a bid led the sale."""
+    return reports.own_sale_bids(_silver_tx(spark, folder), _bridge(spark, folder),
+                                 model.silver_sellers(_feeds(folder).sales(spark)))
+
+
 def buyers_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every buyer version with its validity period."""
     return buyer_versions.buyer_history(model.silver_buyers(_feeds(folder).buyers(spark)))

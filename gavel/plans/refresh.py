@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 
 import gavel
 from gavel.operators.layout import input_files
+from gavel.operators.quality import quarantine_rows
 from gavel.plans import model
 from gavel.sources.feeds import FeedFolder
+from gavel.sources.landing import FeedsWithLandedFiles, append_landed_files
 from gavel.sources.warehouse import FINGERPRINT_PROPERTY, Warehouse
 
 PUBLISHED_TABLES = [
@@ -89,7 +91,7 @@ def _builders(wh: Warehouse) -> dict[str, Callable[[], DataFrame]]:
     }
 
 
-def refresh_warehouse(spark: SparkSession, feeds: FeedFolder, warehouse: Warehouse | None = None, *,
+def refresh_warehouse(spark: SparkSession, feeds: FeedFolder | FeedsWithLandedFiles, warehouse: Warehouse | None = None, *,
                       resume: bool = False, on_published: Callable[[str], None] | None = None) -> DataFrame:
     """Publish the fifteen tables from ``feeds``; returns ``(table_name, row_count)`` read back.
 
@@ -99,7 +101,7 @@ def refresh_warehouse(spark: SparkSession, feeds: FeedFolder, warehouse: Warehou
     raw = {"bronze_sales": feeds.sales(spark), "bronze_transactions": feeds.transactions(spark),
            "bronze_buyers": feeds.buyers(spark)}
     model.check_sales_gate(raw["bronze_sales"])
-    fingerprint = input_fingerprint(list(raw.values()))
+    fingerprint = input_fingerprint(feeds.inputs(spark))
     builders = {**{k: (lambda v=v: v) for k, v in raw.items()}, **_builders(wh)}
     for name in PUBLISHED_TABLES:
         if resume and wh.exists(name) and wh.properties(name).get(FINGERPRINT_PROPERTY) == fingerprint:
@@ -110,6 +112,24 @@ def refresh_warehouse(spark: SparkSession, feeds: FeedFolder, warehouse: Warehou
     return table_counts(wh, PUBLISHED_TABLES)
 
 
+def refresh_with_landed_files(spark: SparkSession, feeds: FeedFolder, lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Take in newly landed files and bring all fifteen tables up to date.
+
+    Loaded rows are kept beside the warehouse's tables, each file once, and every refresh reads
+    them after the feeds; so several runs, or a run after a stop, end with the same tables.
+    Landed sales lines that the gate would refuse go to ``quarantine_landed_sales``. Returns
+    ``table_name``, ``rows_before`` (from the feeds alone) and ``rows_after``.
+    """
+    before = spark.createDataFrame(refresh_warehouse(spark, feeds, warehouse).collect(), "table_name string, rows_before long")
+    root = f"{warehouse.root}/landed"
+    append_landed_files(lines, root)
+    both = FeedsWithLandedFiles(feeds, root, model.sales_gate_rules())
+    warehouse.publish(quarantine_rows(both.landed(spark, "sales"), model.sales_gate_rules()), "quarantine_landed_sales",
+                      "quarantine", "Landed sales lines without a readable sale id or a sale type.")
+    after = refresh_warehouse(spark, both, warehouse).withColumnRenamed("row_count", "rows_after")
+    return before.join(after, "table_name")
+
+
 def table_counts(wh: Warehouse, names: list[str]) -> DataFrame:
     """``(table_name, row_count)`` of stored tables, counted in one Spark job."""
     parts = [wh.read(n).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")

@@ -392,3 +392,16 @@ def quarantine_inspection(quarantined: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("quarantined"),
         F.count_if(F.col("transaction").isNull()).alias("missing_amount"),
         F.count_if(F.col("transactioner").isNull()).alias("missing_bidder"))
+
+
+def own_sale_bids(silver_tx: DataFrame, bridge: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Sellers who bid on their own sales: their bids and highest bid there, and the sale's highest bid.
+
+    Bids are totalled per sale and bidder first, so the joins see one row for each, however hot a sale is.
+    """
+    totals = (silver_tx.filter(F.col("sales_id").isNotNull()).groupBy("sales_id", "transactioner")
+              .agg(F.count(F.lit(1)).alias("bids"), F.max("transaction").alias("own_top")))
+    logins = sellers.select("seller_id", F.col("username").alias("transactioner")).distinct()
+    own = totals.join(bridge.join(logins, "seller_id"), ["sales_id", "transactioner"])
+    tops = totals.groupBy("sales_id").agg(F.max("own_top").alias("sale_top"))
+    return own.join(tops, "sales_id").select("sales_id", "seller_id", "transactioner", "bids", "own_top", "sale_top")

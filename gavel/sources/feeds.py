@@ -3,7 +3,8 @@
 A feed is read with every column as STRING and Spark's CSV defaults otherwise:
 empty fields become NULL, spaces and the word ``NULL`` are kept as text, and
 fields bind to columns by position. Callers may pass further reader options
-(``escape='"'``, ``multiLine=True``, ``enforceSchema=False``).
+(``escape='"'``, ``multiLine=True``, ``enforceSchema=False``). A :class:`FeedFolder` of
+CSV files reads quoted text as it was written, line breaks included.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FEEDS = ("buyers", "sales", "transactions")
 
@@ -42,7 +44,8 @@ class FeedFolder:
     """A folder holding the raw feeds as text-typed tables, one per feed.
 
     ``fmt='parquet'`` expects ``<folder>/source_<feed>.parquet``; ``fmt='csv'`` expects
-    headed CSV directories at ``<folder>/source/<feed>``, the layout a storage root uses.
+    headed CSV directories at ``<folder>/source/<feed>``, the layout a storage root uses. There,
+    empty text is NULL, and each bid's ``source_file`` is the file it was read from.
     """
 
     folder: str
@@ -55,9 +58,15 @@ class FeedFolder:
 
     def read(self, spark: SparkSession, feed: str, **options) -> DataFrame:
         if self.fmt == "csv":
-            return csv_raw_scan(spark, self.path(feed), **options)
+            raw = csv_raw_scan(spark, self.path(feed), **{"multiLine": "true", "escape": '"', **options})
+            columns = [F.nullif(F.col(c), F.lit("")).alias(c) for c in raw.columns if c != "source_file"]
+            return raw.select(*columns, *([F.col("_metadata.file_path").alias("source_file")] if feed == "transactions" else []))
         return spark.read.format(self.fmt).load(self.path(feed))
 
+    def inputs(self, spark: SparkSession) -> list[DataFrame]:
+        """The file-based tables behind the three feeds."""
+        return [self.sales(spark), self.transactions(spark), self.buyers(spark)]
+
     def buyers(self, spark: SparkSession) -> DataFrame:
         return self.read(spark, "buyers")
 

@@ -59,6 +59,11 @@ class Warehouse:
     def properties(self, name: str) -> dict[str, str]:
         return {r.key: r.value for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()}
 
+    def _set_properties(self, name: str) -> dict[str, str]:
+        """The table's properties other than its layer tag, its comment and what Spark and the catalog keep for themselves."""
+        return {k: v for k, v in self.properties(name).items()
+                if k not in (LAYER_PROPERTY, "comment") and not k.startswith(("spark.", "transient_"))}
+
     def comment(self, name: str) -> str | None:
         return self.spark.catalog.getTable(f"{self.database}.{name}").description
 
@@ -73,6 +78,11 @@ class Warehouse:
         self.point(name, target, layer, comment, properties)
         return self.read(name)
 
+    def publish_query(self, query: str, name: str, layer: str, comment: str,
+                      properties: dict[str, str] | None = None) -> DataFrame:
+        """Store the result of one SQL query as table ``name``; if the query fails, the old table stays as it was."""
+        return self.publish(self.spark.sql(query), name, layer, comment, properties)
+
     def point(self, name: str, target: str, layer: str, comment: str,
               properties: dict[str, str] | None = None) -> None:
         """Make table ``name`` read the complete data folder ``target`` and set its metadata."""
@@ -80,7 +90,7 @@ class Warehouse:
         q = self.qualified(name)
         if self.exists(name) and self.spark.read.parquet(target).schema == self.read(name).schema:
             # What the old contents were built from must not outlive them.
-            stale = [p for p in self.properties(name) if p.startswith("gavel.") and p != LAYER_PROPERTY]
+            stale = self._set_properties(name)
             if stale:
                 self.spark.sql(f"ALTER TABLE {q} UNSET TBLPROPERTIES IF EXISTS ({', '.join(map(_quote, stale))})")
             self.spark.sql(f"ALTER TABLE {q} SET LOCATION {_quote(target)}")
@@ -105,7 +115,7 @@ class Warehouse:
         """
         props = self.properties(name)
         layer = props.get(LAYER_PROPERTY, "")
-        extra = {k: v for k, v in props.items() if k.startswith("gavel.") and k != LAYER_PROPERTY}
+        extra = self._set_properties(name)
         comment = self.comment(name) or ""
         return self.publish(transform(self.read(name)), name, layer, comment, extra)
 

@@ -3,7 +3,7 @@
 import datetime as dt
 
 from gavel.functions.calendar import CALENDAR_COLUMNS
-from gavel.plans.calendar import dim_calendar
+from gavel.plans.calendar import CALENDAR_QUERY, calendar_for_range, dim_calendar
 
 LOAD = dt.datetime(2024, 3, 1, 12, 0, 0)
 
@@ -37,3 +37,12 @@ def test_new_year_and_leap_day(spark):
     leap = rows[dt.date(2024, 2, 29)]
     assert (leap.calendar_month, leap.calendar_day, leap.is_last_day_of_month, leap.day_of_year,
             leap.quarter_of_year) == ("February", "Thursday", "Y", 60, 1)
+
+
+def test_query_text_equals_the_calendar_functions(spark):
+    dates = spark.createDataFrame([(dt.date(2023, 5, 1),), (None,), (dt.date(2024, 2, 29),)], "date_transaction date")
+    dates.createOrReplaceTempView("cleaned_bids")
+    got = spark.sql(CALENDAR_QUERY).drop("_timestamp")
+    want = calendar_for_range(dates, LOAD).drop("_timestamp")
+    assert got.dtypes == want.dtypes
+    assert sorted(got.collect()) == sorted(want.collect()) and got.count() == 731

@@ -56,3 +56,14 @@ def test_compaction_writes_fewer_files(spark, tmp_path):
     wh.rewrite("t", compacted)
     assert len(wh.data_files("t")) < n_before and wh.read("t").count() == 1000
     assert wh.comment("t") == "c"
+
+
+def test_query_replaces_table_or_leaves_it(spark, tmp_path):
+    wh = Warehouse(spark, database="store_query", root=str(tmp_path))
+    wh.publish_query("SELECT id FROM range(4)", "t", "gold", "first", {"steward": "a", "team": "b"})
+    with pytest.raises(Exception):
+        wh.publish_query("SELECT id + raise_error('broken') AS id FROM range(9)", "t", "silver", "second")
+    assert (wh.read("t").count(), wh.comment("t"), wh.properties("t")["team"]) == (4, "first", "b")
+    wh.publish_query("SELECT id FROM range(6)", "t", "gold", "third", {"steward": "c"})
+    assert (wh.read("t").count(), wh.comment("t"), wh.properties("t")["steward"]) == (6, "third", "c")
+    assert "team" not in wh.properties("t")
