@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gavel.llm.bpe import encode_documents
 from gavel.llm.exact import drop_exact_duplicates
 from gavel.llm.language import UNDETERMINED, identify_languages
-from gavel.llm.mixing import mix_documents
+from gavel.llm.mixing import UNLABELLED, mix_documents
 from gavel.llm.near import drop_near_duplicates
 from gavel.llm.queries import tokenizer_file
 from gavel.sources.staging import staged
@@ -50,8 +50,9 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def language_weights(docs: DataFrame) -> dict[str, float]:
-    """Each language's number of documents: languages keep their shares."""
-    return {r["lang"]: r["count"] for r in docs.where("lang is not null").groupBy("lang").count().collect()}
+    """Each language's number of documents, unlabelled ones included: all keep their shares."""
+    lang = F.coalesce("lang", F.lit(UNLABELLED)).alias("lang")
+    return {r["lang"]: r["count"] for r in docs.groupBy(lang).count().collect()}
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
