@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gavel.operators.ranking import top_k_with_ties
 from gavel.operators.running import running_totals
-from gavel.plans import star
+from gavel.plans import reports, star
 from gavel.sources.landing import field_count
 from gavel.sources.warehouse import FINGERPRINT_PROPERTY, Warehouse
 from gavel.streaming.jobs import TRANSACTION_FEED_COLUMNS, daily_bids_stream
@@ -70,3 +70,15 @@ def test_new_contents_do_not_keep_the_old_fingerprint(spark):
     assert wh.read("t").count() == 5
     wh.publish(spark.range(2).withColumn("x", F.lit("a")), "t", "silver", "Changed.")
     assert wh.read("t").columns == ["id", "x"]
+
+
+def test_reconciliation_accounts_for_every_row(spark):
+    buyers = spark.createDataFrame([("1", "Ann", "ann", "a@b"), ("2", "Bob", "bob", "none")], "id string, name string, username string, email string")
+    bids = spark.createDataFrame([("1", "5", "ann"), ("1", "n/a", "ann"), ("1", None, "ann"), ("9", "7", "bob")], "salesid string, transaction string, transactioner string")
+    bids = bids.withColumns({c: F.lit(None).cast("string") for c in TRANSACTION_FEED_COLUMNS if c not in bids.columns})
+    bridge = spark.createDataFrame([(1, 10), (1, 11)], "sales_id bigint, seller_id bigint")
+    sales = spark.createDataFrame([(1,), (1,)], "sales_id bigint")
+    got = {r["check"]: r["value"] for r in reports.layer_reconciliation(buyers, bids, bridge, sales).collect()}
+    assert got == {"buyers_bronze": 2, "buyers_silver": 1, "buyers_quarantine": 1, "buyers_unaccounted": 0,
+                   "bids_bronze": 4, "bids_silver": 2, "bids_quarantine": 1, "bids_lost": 1, "bids_unmatched": 1,
+                   "fact_rows": 2, "fact_extra": 1, "sales_dup_ids": 1}
