@@ -13,7 +13,7 @@ from gavel.llm.chat import rotate_perspectives
 from gavel.llm.components import connected_components
 from gavel.llm.exact import directory, drop_exact_duplicates, exact_duplicates
 from gavel.llm.language import identify_languages
-from gavel.llm.lattice import Lattice, score_documents
+from gavel.llm.lattice import Lattice, score_documents, vocabulary_pieces
 from gavel.llm.mixing import mix_documents
 from gavel.llm.near import bitmap, near_duplicates
 from gavel.llm.passages import remove_repeated_passages
@@ -73,6 +73,11 @@ def test_lattice_sums_over_all_segmentations():
     assert np.isclose(expected[5], 2 * 0.05 / want) and np.isclose(expected[2], 2 * 0.1 * 0.2 / want)
 
 
+def test_every_vocabulary_entry_is_a_piece():
+    longest = max((name.removesuffix("</w>") for name in Tokenizer.from_file(tokenizer_file()).get_vocab()), key=len)
+    assert max(map(len, vocabulary_pieces(tokenizer_file()))) == len(longest)
+
+
 def test_scores_count_words_and_ends(docs, nothing):
     got = by_id(score_documents(docs, F.col("doc_id") != 5, tokenizer_file()))
     seen = [w for i, t in enumerate(TEXTS) if i != 5 for w in [*(t or "").encode().lower().split(), None]]
