@@ -66,8 +66,9 @@ def mix_documents(docs: DataFrame, domain: Column, weights: Mapping[str, Mapping
     siblings; a label without one has 1, a weight of 0 leaves it out. The budget is ``share`` of
     all words; no document is read more than ``max_epochs`` times. Returns ``id_col``, the three
     labels, ``n_words`` and ``epoch`` (from 1), one row per reading. The last epoch of a leaf
-    holds the documents, in that epoch's seeded order, that fit whole into what is left of its
-    budget. NULL labels form a leaf of their own; a NULL text has no words. ``docs`` needs the
+    holds whole documents only: in that epoch's seeded order up to the first that what is left of
+    its budget cannot hold, not counting those longer than all of it, then the shortest of the
+    others. So no document stays out that would still fit. NULL labels form a leaf of their own; a NULL text has no words. ``docs`` needs the
     columns ``lang`` and ``source``; others are not read.
     """
     rows = staged(docs.select(F.col(id_col).alias("id"), count_words(F.col(text_col)).alias("n_words"),
@@ -83,7 +84,13 @@ def mix_documents(docs: DataFrame, domain: Column, weights: Mapping[str, Mapping
     planned = rows.join(plan, [*LEVELS])
     whole = (planned.where("full > 0").withColumn("epoch", F.explode(F.sequence(F.lit(1), "full"))))
     order = F.xxhash64(F.lit(seed), F.col("full") + 1, F.col("id"))
-    last = (running_totals(planned.where("rest > 0").withColumn("place", order), [*LEVELS], [F.col("place"), F.col("id")], {"start": "n_words"})
-            .where("start + n_words <= rest").withColumn("epoch", F.col("full") + 1))
+    placed = staged(running_totals(planned.where("rest > 0 and n_words <= rest").withColumn("place", order), [*LEVELS],
+                                   [F.col("place"), F.col("id")], {"start": "n_words"}), "last-epoch")
+    fits = F.col("start") + F.col("n_words") <= F.col("rest")
+    unspent = staged(placed.groupBy(*LEVELS).agg((F.max("rest") - F.sum(F.when(fits, F.col("n_words")).otherwise(0))).alias("unspent")), "unspent")
+    others = placed.where(~fits).drop("start", "row_number").join(unspent, [*LEVELS]).where("n_words <= unspent")
+    filling = (running_totals(others, [*LEVELS], [F.col("n_words"), F.col("place"), F.col("id")], {"start": "n_words"})
+               .where("start + n_words <= unspent").drop("unspent"))
+    last = placed.where(fits).unionByName(filling).withColumn("epoch", F.col("full") + 1)
     out = ["id", *LEVELS, "n_words", "epoch"]
     return whole.select(*out).unionByName(last.select(*out)).withColumnRenamed("id", id_col)

@@ -127,6 +127,12 @@ def test_mixture_reaches_its_budget(spark, nothing):
     assert mix_documents(nothing, F.lit("web"), {}).count() == 0
 
 
+def test_mixture_passes_over_documents_that_do_not_fit(spark):
+    rows = [(i, "w " * (50 if i % 3 == 0 else 5), "en", "s", 1) for i in range(150)]
+    mixed = mix_documents(spark.createDataFrame(rows, SCHEMA), F.lit("web"), {}, share=0.1).collect()
+    assert sum(r["n_words"] for r in mixed) == 300 and len({r["doc_id"] for r in mixed}) == len(mixed)
+
+
 def test_exact_duplicates(docs, nothing):
     got = by_id(exact_duplicates(docs))
     normal = [re.sub(r"[\x20\x09-\x0D]+", " ", t or "") for t in TEXTS]
