@@ -6,7 +6,8 @@
 4. Sources are mixed to even weights, so that none dominates.
 5. The texts are encoded as token ids.
 
-Every stage takes (spark, docs, folder) and works on all that the stage before it kept.
+Every stage takes (spark, docs, folder) and works on all that the stage before it kept. Documents
+are told apart by id and text together, so different texts that share an id, or have none, all count.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gavel.llm.bpe import encode_documents
 from gavel.llm.exact import drop_exact_duplicates
-from gavel.llm.language import UNDETERMINED, identify_languages
+from gavel.llm.language import keep_identified
 from gavel.llm.mixing import UNLABELLED, mix_documents
 from gavel.llm.near import drop_near_duplicates
 from gavel.llm.queries import tokenizer_file
@@ -28,9 +29,7 @@ LEAST_PROBABILITY = 0.5
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose text has a language the labelled documents teach, with a probability of at least one half."""
-    found = identify_languages(docs, F.lit(True))
-    good = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_PROBABILITY)).select("doc_id").distinct()
-    return docs.join(good, "doc_id", "left_semi")
+    return keep_identified(docs, LEAST_PROBABILITY)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,8 +44,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Nine tenths of all words, shared evenly among the sources of a language; no document is repeated."""
-    chosen = mix_documents(docs, F.lit("text"), {"lang": language_weights(docs)}, share=KEPT_SHARE, max_epochs=1)
-    return docs.join(chosen.select("doc_id"), "doc_id", "left_semi")
+    keyed = docs.withColumn("key", F.struct("doc_id", F.xxhash64("text").alias("hash")))
+    chosen = mix_documents(keyed, F.lit("text"), {"lang": language_weights(docs)}, share=KEPT_SHARE, max_epochs=1, id_col="key")
+    return keyed.join(chosen.select("key"), "key", "left_semi").drop("key")
 
 
 def language_weights(docs: DataFrame) -> dict[str, float]:

@@ -103,6 +103,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text another row with a smaller id has; repeated rows stay once."""
-    kept = exact_duplicates(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("__kept"))
-    return (docs.join(kept, F.col(id_col).eqNullSafe(F.col("__kept")), "left_semi").dropDuplicates([id_col]))
+    """One row of ``docs`` for each text, that with the smallest id; a NULL id stays only where a text has no other.
+
+    Different texts all stay, also when they share an id or have none.
+    """
+    kept = exact_duplicates(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("__kept"), F.col("text_sha256").alias("__kept_text"))
+    same = F.col(id_col).eqNullSafe(F.col("__kept")) & (F.col("__text") == F.col("__kept_text"))
+    return (docs.withColumn("__text", F.sha2(one_space(F.col(text_col)), 256)).join(kept, same, "left_semi")
+            .dropDuplicates(["__text"]).drop("__text"))

@@ -133,11 +133,11 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
     """Train on ``labelled`` (id, text, lang).
 
     How rare features are is counted over all rows. The model is fitted on at most
-    ``per_language`` rows of each language, chosen by a hash of the id, with their whole texts; a
-    fifth of them only sets the temperature. Rows with a NULL text or language are ignored.
+    ``per_language`` rows of each language, chosen by hashes of id and text, with their whole texts; a
+    fifth of them only sets the temperature. Repeated rows count once there. Rows with a NULL text or language are ignored.
     Without any rows the model calls every text undetermined.
     """
-    rows = labelled.where("text is not null and lang is not null")
+    rows = labelled.where("text is not null and lang is not null").withColumn("hash", F.xxhash64("text"))
     rarity, total = np.ones(SIZE), 0
     for feature, n in rows.select("text").mapInArrow(_document_frequency, "feature int, n bigint").groupBy("feature").agg(F.sum("n")).collect():
         if feature < 0:
@@ -146,9 +146,11 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
             rarity[feature] = n
     rarity = np.log((1 + total) / (1 + np.minimum(rarity, total))) + 1
 
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    chosen = rows.select("id", "lang").withColumn("place", place).where(F.col("place") <= per_language).select("id").distinct()
-    sample = sorted(tuple(r) for r in rows.join(F.broadcast(chosen), "id").select("lang", "text")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id", "hash"))
+    chosen = (rows.select("id", "lang", "hash").withColumn("place", place).where(F.col("place") <= per_language)
+              .select(F.col("id").alias("chosen_id"), F.col("hash").alias("chosen_hash")).distinct())
+    same = F.col("id").eqNullSafe(F.col("chosen_id")) & (F.col("hash") == F.col("chosen_hash"))
+    sample = sorted(tuple(r) for r in rows.join(F.broadcast(chosen), same, "left_semi").dropDuplicates(["id", "lang", "hash"]).select("lang", "text")
                     .mapInArrow(_counts, "lang string, at binary, counts binary").collect())
     languages = sorted({r[0] for r in sample})
     features = []
@@ -182,3 +184,20 @@ def identify_languages(docs: DataFrame, learn_from: Column, id_col: str = "doc_i
 
     kind = docs.schema[id_col].dataType.simpleString()
     return named.select("id", "text").mapInArrow(predict, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_col)
+
+
+def keep_identified(docs: DataFrame, least: float, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` whose text has a language that the labelled rows teach, with a probability of at least ``least``.
+
+    Every row is judged by its own whole text, whatever its id.
+    """
+    labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    model = docs.sparkSession.sparkContext.broadcast(fit_languages(labelled))
+    at = docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [model.value.predict(t.as_py()) for t in batch.column(at)]
+            yield batch.filter(pa.array([lang != UNDETERMINED and p >= least for lang, p in found], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

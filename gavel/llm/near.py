@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from gavel.llm.components import connected_components
 from gavel.llm.hashing import ASCII_SPACE, FACTOR, Prefixes, mix, text_chunks
+from gavel.operators.running import running_totals
 from gavel.sources.staging import staged
 
 WORDS = 5
@@ -168,6 +169,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with the smallest id."""
+    """``docs`` with one document of each group of near duplicates, the one with the smallest id.
+
+    If ids are missing or repeated, the rows are numbered by id and text, NULL ids last, and told apart by that.
+    """
+    ids = docs.groupBy(F.col(id_col).alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    if not ids.where("id is null or n > 1").isEmpty():
+        order = [F.col(id_col).asc_nulls_last(), F.xxhash64(text_col)]
+        numbered = staged(running_totals(docs, [], order, {}, "__row"), "numbered")
+        return drop_near_duplicates(numbered, "__row", text_col).drop("__row")
     dropped = near_duplicates(docs, id_col, text_col).where("not kept").select(id_col).distinct()
     return docs.join(dropped, id_col, "left_anti")
