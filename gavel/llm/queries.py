@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from gavel.llm.bpe import decode_documents, encode_documents
 from gavel.llm.chat import rotate_perspectives
+from gavel.llm.codes import encode_vectors, learn_codebooks
 from gavel.llm.exact import exact_duplicates
 from gavel.llm.language import identify_languages
 from gavel.llm.lattice import score_documents
+from gavel.llm.licenses import find_licenses
 from gavel.llm.mixing import count_words, mix_documents
 from gavel.llm.near import near_duplicates
 from gavel.llm.passages import remove_repeated_passages
 from gavel.llm.sharding import shard_documents
 from gavel.llm.vectors import link_vectors
+from gavel.sources.staging import staged
 
 LONG_DOCUMENT_WORDS = 1000
 MIXTURE = {"domain": {"long": 1, "short": 1}, "lang": {"en": 4, "de": 2, "fr": 2, "es": 2}}
@@ -96,3 +99,28 @@ def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """For every embedding, its links to near copies and the group they form."""
     return link_vectors(_table(spark, folder, "embeddings"))
+
+
+def compress_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's code of 16 entries, with the squared error of its own and of all with its label."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "label", "embedding")
+    books = learn_codebooks(vectors)
+    coded = staged(encode_vectors(vectors, books), "vector-codes")
+    by_label = coded.groupBy(F.struct("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return (coded.join(by_label, F.struct("label") == F.col("same"))
+            .select("vec_id", "code", "error", "label_error", F.lit(books.digest() if books else None).cast("string").alias("codebooks_sha256")))
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's license names and notices."""
+    found = find_licenses(_table(spark, folder, "documents"))
+    names = F.filter("found", lambda x: x.literal)
+    starts = F.transform(names, lambda x: x.first_word)
+
+    def labels(some: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(some, lambda x: x.label))), ",")
+
+    share = F.array_max(F.transform("found", lambda x: x.share))
+    return found.select("doc_id", "n_words", F.size(names).cast("bigint").alias("n_base"), F.array_min(starts).alias("first_word"),
+                        F.array_max(starts).alias("last_word"), labels(names).alias("base_labels"), labels(F.col("found")).alias("labels"),
+                        F.coalesce(share, F.lit(0.0)).alias("score"))
