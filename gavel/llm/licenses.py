@@ -83,13 +83,14 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     # Equal rows give equal votes; they are counted as copies and told apart again at the end.
     phrase = ["phrase", "label", "literal", "length"]
-    diagonals = (hits.groupBy("id", "digest", *phrase, (F.col("at") - 1 - F.col("place")).alias("start"))
-                 .agg(F.collect_set("place").alias("places"), F.max(F.size("words")).alias("n_words"),
+    votes = hits.select("id", "digest", *phrase, "place", (F.col("at") - 1 - F.col("place")).alias("start"), F.size("words").alias("n_words"))
+    diagonals = (votes.groupBy("id", "digest", *phrase, "start")
+                 .agg(F.collect_set("place").alias("places"), F.max("n_words").alias("n_words"),
                       F.count_if(F.col("phrase").isNull()).alias("copies")))
     near = Window.partitionBy("id", "digest", "phrase").orderBy("start").rangeBetween(-SLIP, SLIP)
-    votes = F.struct(F.size("places"), -F.col("start"))
+    rank = F.struct(F.size("places"), -F.col("start"))
     merged = diagonals.withColumns({"first_word": F.col("start") + F.array_min("places"), "last_word": F.col("start") + F.array_max("places") + 1}).withColumns({
-        "near_places": F.array_distinct(F.flatten(F.collect_list("places").over(near))), "leads": F.max(votes).over(near) == votes,
+        "near_places": F.array_distinct(F.flatten(F.collect_list("places").over(near))), "leads": F.max(rank).over(near) == rank,
         "near_first": F.min("first_word").over(near), "near_last": F.max("last_word").over(near)})
 
     def share_of(places: str) -> Column:
