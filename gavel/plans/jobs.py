@@ -9,11 +9,12 @@ and return what they read back.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.operators.layout import clustered
+from gavel.operators.layout import recluster
 from gavel.operators.quality import RuleViolation, failure_counts, rule_filter, rule_report
 from gavel.operators.sketches import frequent_items
 from gavel.plans import buyers as buyer_versions
@@ -174,7 +175,7 @@ def quarantine_inspection(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark)
     wh.publish(model.quarantine_transactions(_feeds(folder).transactions(spark)), "quarantine_transactions",
                "quarantine", COMMENTS["quarantine_transactions"])
-    return reports.quarantine_inspection(path_scan(spark, wh.location("quarantine_transactions")))
+    return reports.quarantine_inspection(path_scan(spark, wh.parts("quarantine_transactions")[0]))
 
 
 def publish_table_metadata(spark: SparkSession, folder: str) -> DataFrame:
@@ -350,9 +351,13 @@ def calendar_for_range(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_from_query(spark: SparkSession, folder: str) -> DataFrame:
     """Store the calendar of the bid dates as ``dim_calendar`` from its SQL text; returns what the stored table holds."""
-    _silver_tx(spark, folder).createOrReplaceTempView("cleaned_bids")
+    bids = f"cleaned_bids_{uuid.uuid4().hex}"
+    _silver_tx(spark, folder).createOrReplaceTempView(bids)
     wh = Warehouse(spark)
-    stored = wh.publish_query(calendar.CALENDAR_QUERY, "dim_calendar", "gold", "Calendar dimension for the gold layer")
+    try:
+        stored = wh.publish_query(calendar.CALENDAR_QUERY.replace("cleaned_bids", bids), "dim_calendar", "gold", "Calendar dimension for the gold layer")
+    finally:
+        spark.catalog.dropTempView(bids)
     return stored.agg(F.count(F.lit(1)).alias("row_count"), F.min("calendar_date").alias("first_day"),
                       F.max("calendar_date").alias("last_day")).select(
         F.lit("dim_calendar").alias("table_name"), F.lit(wh.comment("dim_calendar")).alias("comment"),
@@ -430,7 +435,7 @@ def cluster_rewrite_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Store the fact table, then rewrite it clustered by bid date; returns the rewritten table."""
     wh = Warehouse(spark)
     gold_transactions(spark, folder)
-    return wh.rewrite("gold_transactions", lambda df: clustered(df, "date_transaction"))
+    return recluster(wh, "gold_transactions", "date_transaction")
 
 
 # ---------------------------------------------------------------- landed files

@@ -63,9 +63,10 @@ class FeedFolder:
             return raw.select(*columns, *([F.col("_metadata.file_path").alias("source_file")] if feed == "transactions" else []))
         return spark.read.format(self.fmt).load(self.path(feed))
 
-    def inputs(self, spark: SparkSession) -> list[DataFrame]:
-        """The file-based tables behind the three feeds."""
-        return [self.sales(spark), self.transactions(spark), self.buyers(spark)]
+    def files(self, spark: SparkSession) -> DataFrame:
+        """``path``, ``length`` and ``modificationTime`` of the three feeds' files, none of which is opened."""
+        return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([self.path(feed) for feed in FEEDS])
+                .select("path", "length", "modificationTime"))
 
     def buyers(self, spark: SparkSession) -> DataFrame:
         return self.read(spark, "buyers")

@@ -66,7 +66,7 @@ def test_new_contents_do_not_keep_the_old_fingerprint(spark):
     wh.publish(spark.range(5), "t", "silver", "Numbers.")
     assert FINGERPRINT_PROPERTY not in wh.properties("t") and wh.read("t").count() == 5
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
-        wh.point("t", "/no/such/folder", "silver", "Numbers.")
+        wh.rewrite("t", lambda df: spark.read.parquet("/no/such/folder"))
     assert wh.read("t").count() == 5
     wh.publish(spark.range(2).withColumn("x", F.lit("a")), "t", "silver", "Changed.")
     assert wh.read("t").columns == ["id", "x"]

@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from gavel.operators.layout import clustered, compacted
-from gavel.sources.warehouse import LAYER_PROPERTY, Warehouse
+from gavel.operators.layout import compact, overlapping, recluster
+from gavel.plans.buyers import upsert_buyers
+from gavel.sources.warehouse import LAYER_PROPERTY, Warehouse, batch_of, holds_batch
 
 
 def test_replace_keeps_comment_and_layer(spark, tmp_path):
@@ -35,7 +36,7 @@ def test_cluster_rewrite_files_hold_disjoint_ranges(spark, tmp_path):
     before = sorted(map(tuple, wh.read("t").collect()), key=str)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        wh.rewrite("t", lambda x: clustered(x, "d"))
+        recluster(wh, "t", "d", target_file_bytes=2000)
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert sorted(map(tuple, wh.read("t").collect()), key=str) == before
@@ -53,7 +54,7 @@ def test_compaction_writes_fewer_files(spark, tmp_path):
     wh = Warehouse(spark, database="store_compact", root=str(tmp_path))
     wh.publish(spark.range(1000).repartition(20), "t", "bronze", "c")
     n_before = len(wh.data_files("t"))
-    wh.rewrite("t", compacted)
+    compact(wh, "t")
     assert len(wh.data_files("t")) < n_before and wh.read("t").count() == 1000
     assert wh.comment("t") == "c"
 
@@ -67,3 +68,58 @@ def test_query_replaces_table_or_leaves_it(spark, tmp_path):
     wh.publish_query("SELECT id FROM range(6)", "t", "gold", "third", {"steward": "c"})
     assert (wh.read("t").count(), wh.comment("t"), wh.properties("t")["steward"]) == (6, "third", "c")
     assert "team" not in wh.properties("t")
+
+
+def test_compaction_leaves_large_files_and_the_last_batch(spark, tmp_path):
+    wh = Warehouse(spark, database="store_compact_small", root=str(tmp_path))
+    large = spark.range(200_000).select(F.sha2(F.col("id").cast("string"), 256).alias("x"))
+    wh.publish(large.repartition(2), "t", "bronze", "c")
+    for n in range(3):
+        wh.append(spark.range(4).select(F.lit(f"batch {n}").alias("x")), "t", "feed", n, "bronze", "c")
+    before = set(wh.parts("t"))
+    stay = {p for p in before if batch_of(p) in (("base", 0), ("feed", 2))}
+    compact(wh, "t", target_file_bytes=5_000_000)
+    merged, = set(wh.parts("t")) - before
+    assert set(wh.parts("t")) == stay | {merged} and wh.part_sizes("t")[merged][0] == 1
+    assert wh.read("t").count() == 200_012 and wh.read("t", holds_batch("feed")).count() == 4
+    assert not wh.append(spark.range(4).select(F.lit("again").alias("x")), "t", "feed", 1, "bronze", "c")
+
+
+def test_an_appended_day_reclusters_only_the_files_of_its_range(spark, tmp_path):
+    def ranges():
+        return [tuple(r) for r in wh.read("t").where("id is not null").groupBy("_metadata.file_path").agg(F.min("id"), F.max("id"), F.lit(False)).collect()]
+
+    wh = Warehouse(spark, database="store_recluster", root=str(tmp_path))
+    wh.publish(spark.range(8000).union(spark.createDataFrame([(None,)] * 9, "id long")).repartition(5), "t", "gold", "c")
+    assert recluster(wh, "t", "id", target_file_bytes=4000).count() == 8009
+    first = set(wh.parts("t"))
+    assert len(first) > 5 and not overlapping(ranges())
+    assert recluster(wh, "t", "id").count() == 8009 and set(wh.parts("t")) == first
+    low, high = sorted(r[1:3] for r in ranges())[2]
+    wh.append(spark.range(low + 1, high), "t", "feed", 1, "gold", "c")
+    assert recluster(wh, "t", "id").count() == 8009 + high - low - 1
+    assert len(first - set(wh.parts("t"))) == 1 and not overlapping(ranges())
+
+
+def test_batches_are_added_once_and_kept_through_rewrites(spark, tmp_path):
+    wh = Warehouse(spark, database="store_batches", root=str(tmp_path))
+    assert wh.append(spark.range(2), "t", "feed", 0, "bronze", "c")
+    assert wh.append(spark.range(3), "t", "feed", 1, "bronze", "c")
+    assert not wh.append(spark.range(3), "t", "feed", 1, "bronze", "c")
+    wh.rewrite("t", lambda df: df.coalesce(1))
+    assert not wh.append(spark.range(3), "t", "feed", 1, "bronze", "c")
+    assert wh.append(spark.range(1), "t", "other", 1, "bronze", "c")
+    assert spark.table("store_batches.t").count() == 6 and spark.table("store_batches.t").columns == ["id"]
+
+
+def test_a_merge_writes_only_the_buckets_of_its_buyers(spark, tmp_path):
+    wh = Warehouse(spark, database="store_buckets", root=str(tmp_path))
+    kind = "id string, name string, username string, email string, updated_at string"
+    buyers = [(str(n), f"Name {n}", f"u{n}", f"{n}@x", "2023-01-01T00:00:00Z") for n in range(300)]  # made up
+    upsert_buyers(wh, "buyers", spark.createDataFrame(buyers, kind), buckets=16)
+    before = set(wh.parts("buyers"))
+    later = [("7", "New", "u7", "7@y", "2024-01-01T00:00:00Z"), ("none", "No key", "u", "@", None)]
+    upsert_buyers(wh, "buyers", spark.createDataFrame(later, kind))
+    after = set(wh.parts("buyers"))
+    assert len(before) == len(after) == 16 and len(after - before) == 1
+    assert wh.read("buyers").count() == 300 and wh.read("buyers").where("id = 7").first().name == "New"
