@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gavel.sources.csv_records import csv_records
+
 FEEDS = ("buyers", "sales", "transactions")
 
 
@@ -56,12 +58,18 @@ class FeedFolder:
             return feed_location(self.folder, "source", feed)
         return f"{self.folder}/source_{feed}.{self.fmt}"
 
-    def read(self, spark: SparkSession, feed: str, **options) -> DataFrame:
+    def read(self, spark: SparkSession, feed: str) -> DataFrame:
         if self.fmt == "csv":
-            raw = csv_raw_scan(spark, self.path(feed), **{"multiLine": "true", "escape": '"', **options})
-            columns = [F.nullif(F.col(c), F.lit("")).alias(c) for c in raw.columns if c != "source_file"]
-            return raw.select(*columns, *([F.col("_metadata.file_path").alias("source_file")] if feed == "transactions" else []))
-        return spark.read.format(self.fmt).load(self.path(feed))
+            return self._read_csv(spark, feed)
+        return path_scan(spark, self.path(feed), self.fmt)
+
+    def _read_csv(self, spark: SparkSession, feed: str) -> DataFrame:
+        """Headed CSV files as text, bound by position; large files are read by several tasks."""
+        names = csv_raw_scan(spark, self.path(feed), escape='"').columns
+        fields = F.from_csv("text", ", ".join(f"c{i} string" for i in range(len(names))), {"escape": '"', "multiLine": "true"})
+        records = csv_records(spark, self.path(feed)).where("not header").select("file", fields.alias("fields"))
+        columns = [F.nullif(F.col(f"fields.c{i}"), F.lit("")).alias(c) for i, c in enumerate(names) if c != "source_file"]
+        return records.select(*columns, *([F.col("file").alias("source_file")] if feed == "transactions" else []))
 
     def files(self, spark: SparkSession) -> DataFrame:
         """``path``, ``length`` and ``modificationTime`` of the three feeds' files, none of which is opened."""

@@ -1,6 +1,7 @@
 """Landed-file parsing against Python's csv module, and Spark-default CSV feed reading."""
 
 import csv
+import random
 
 import duckdb
 import pytest
@@ -99,3 +100,22 @@ def test_a_load_that_dies_part_way_is_loaded_anew(spark, tmp_path, monkeypatch):
     summary = landing.append_landed_files(lines, str(tmp_path)).collect()
     assert sorted(map(tuple, summary)) == [("buyers", 1, 2), ("transactions", 1, 1)]
     assert landing.landed_rows(spark, str(tmp_path), "transactions").count() == 1
+
+
+def test_large_quoted_files_are_read_by_many_tasks(spark, tmp_path):
+    # made-up bids for the test
+    rng = random.Random(1)
+    texts = ["cup", "a, b", 'the "best"', "two\nlines", "\n\n", '"', "x" * 3000 + "\n" + "y" * 3000, 'end"\n', "cr\r\nlf", ""]
+    rows = [(str(n), rng.choice(texts)) for n in range(3000)]
+    for name, some in (("a", rows[:2900]), ("b", rows[2900:])):
+        lines = ['salesid,"item"', *('{},"{}"'.format(n, t.replace('"', '""')) for n, t in some)]
+        (tmp_path / "source/transactions").mkdir(parents=True, exist_ok=True)
+        (tmp_path / f"source/transactions/{name}.csv").write_bytes(("\r\n" if name == "b" else "\n").join([*lines, ""]).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        found = FeedFolder(str(tmp_path), "csv").transactions(spark)
+        got = sorted((int(r.salesid), r.item) for r in found.collect())
+        tasks = spark.read.text(f"{tmp_path}/source/transactions").rdd.getNumPartitions()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == [(int(n), t or None) for n, t in rows] and tasks > 100
