@@ -6,8 +6,8 @@ run of text, and equal strings always have equal anchors. Anchors that only one
 further work. The runs of the others are dealt to key ranges by the bytes at their anchor, with
 splitters from a sample. Each range sorts the 50-byte beginnings of its suffixes by multikey
 quicksort, eight bytes at a time, which puts equal ones side by side. A key that is too common for
-one range is spread over several; the strings that are new in each of them are then compared
-across the borders.
+one range is spread over several; what is new in each of them is then compared across the borders,
+first by whole runs and then, for one of equal runs, by strings.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ ANCHOR = 20
 SPAN = LENGTH - ANCHOR + 1  # the most strings that can share an anchor
 PLACE_BITS = 28
 SAMPLE = 2000  # documents that give the splitters
+RUN_BYTES = 80  # of a run and its place, on average
+RANGE_BYTES = 1 << 26  # what one range holds in memory
 
 
 def anchored_runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
@@ -60,8 +63,23 @@ def anchored_runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     return owner, begin - np.concatenate([[0], ends])[owner], stop - begin, anchor - begin, hashes[anchor]
 
 
+def _settled(h: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which anchors another text here has too, and which must be looked up elsewhere: one of equal ones is enough."""
+    order = np.lexsort((own, h))
+    first = np.flatnonzero(np.concatenate([[True], h[order][1:] != h[order][:-1]]))
+    shared = np.minimum.reduceat(own[order], first) != np.maximum.reduceat(own[order], first)
+    settled, ask = np.zeros(len(h), bool), np.zeros(len(h), bool)
+    settled[order] = np.repeat(shared, np.diff(np.concatenate([first, [len(h)]])))
+    ask[order[first]] = True
+    return settled, ask
+
+
 def _spread_anchors(parts: int):
-    """(part, hashes, marks): the anchors of some texts, dealt out by hash and packed."""
+    """(part, known, hashes, marks): the anchors of some texts, packed.
+
+    Anchors that several of these texts have are ``known`` to be repeated and dealt out by text. One
+    of each is dealt out by hash, to find those that other texts share.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for marks, texts in text_chunks(batches, 8 * CHUNK_BYTES):
             found = [anchored_runs(some) for some in _slices(texts)]
@@ -69,14 +87,11 @@ def _spread_anchors(parts: int):
             h = np.concatenate([f[4] for f in found])
             if not len(h):
                 continue
-            owner = np.concatenate([f[0] + n for f, n in zip(found, sizes)])
-            part = ((h >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
-            order = np.argsort(part, kind="stable")
-            cuts = np.flatnonzero(np.concatenate([[True], np.diff(part[order]) != 0]))
-            short, own = h.astype(np.uint32)[order], np.array(marks, np.int64)[owner[order]]
-            spans = list(zip(cuts, [*cuts[1:], len(order)]))
-            yield pa.RecordBatch.from_arrays([pa.array(part[order[cuts]]), pa.array([short[a:b].tobytes() for a, b in spans], pa.binary()),
-                                              pa.array([own[a:b].tobytes() for a, b in spans], pa.binary())], ["part", "hashes", "marks"])
+            own = np.array(marks, np.int64)[np.concatenate([f[0] + n for f, n in zip(found, sizes)])]
+            settled, ask = _settled(h, own)
+            by_hash = ((h[ask] >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
+            yield _dealt(by_hash, h[ask].astype(np.uint32), own[ask], False)
+            yield _dealt((own[settled] % parts).astype(np.int32), h[settled].astype(np.uint32), own[settled], True)
     return run
 
 
@@ -93,37 +108,39 @@ def _slices(texts: list[bytes]) -> Iterator[list[bytes]]:
         yield some
 
 
-def _packed(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-    """All hashes and marks of rows (_, hashes, marks)."""
-    rows = [(h, m) for b in batches for h, m in zip(b.column(1).to_pylist(), b.column(2).to_pylist())]
-    return np.frombuffer(b"".join(r[0] for r in rows), np.uint32), np.frombuffer(b"".join(r[1] for r in rows), np.int64)
+def _dealt(part: np.ndarray, hashes: np.ndarray, marks: np.ndarray, known: bool) -> pa.RecordBatch:
+    """(part, known, hashes, marks) with one row for each part."""
+    order = np.argsort(part, kind="stable")
+    part, hashes, marks = part[order], hashes[order], marks[order]
+    cuts = np.flatnonzero(np.concatenate([np.ones(min(1, len(part)), bool), np.diff(part) != 0])).tolist()
+    spans = list(zip(cuts, [*cuts[1:], len(part)]))
+    return pa.RecordBatch.from_arrays([pa.array(part[cuts]), pa.array([known] * len(cuts), pa.bool_()), pa.array([hashes[a:b].tobytes() for a, b in spans], pa.binary()),
+                                       pa.array([marks[a:b].tobytes() for a, b in spans], pa.binary())], ["part", "known", "hashes", "marks"])
+
+
+def _unpacked(rows: list[tuple[bytes, bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """All hashes and marks of packed rows."""
+    return np.frombuffer(b"".join(h for h, _ in rows), np.uint32), np.frombuffer(b"".join(m for _, m in rows), np.int64)
 
 
 def _repeated_anchors(parts: int):
-    """(part, hashes, marks): the anchors that more than one text has, now dealt out by text."""
+    """(part, known, hashes, marks): the anchors that more than one text has, now all dealt out by text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        h, m = _packed(batches)
-        if not len(h):
-            return
-        order = np.argsort(h)
-        h, m = h[order], m[order]
-        first = np.flatnonzero(np.concatenate([[True], h[1:] != h[:-1]]))
-        shared = np.minimum.reduceat(m, first) != np.maximum.reduceat(m, first)
-        keep = np.repeat(shared, np.diff(np.concatenate([first, [len(h)]])))
-        h, m = h[keep], m[keep]
-        part = (m % parts).astype(np.int32)
-        order = np.argsort(part, kind="stable")
-        h, m, part = h[order], m[order], part[order]
-        cuts = np.flatnonzero(np.concatenate([np.ones(min(1, len(m)), bool), np.diff(part) != 0])).tolist()
-        spans = list(zip(cuts, [*cuts[1:], len(m)]))
-        yield pa.RecordBatch.from_arrays([pa.array(part[cuts]), pa.array([h[a:b].tobytes() for a, b in spans], pa.binary()),
-                                          pa.array([m[a:b].tobytes() for a, b in spans], pa.binary())], ["part", "hashes", "marks"])
+        asked = []
+        for batch in batches:
+            yield batch.filter(batch.column(1))
+            rest = batch.filter(pc.invert(batch.column(1)))
+            asked += zip(rest.column(2).to_pylist(), rest.column(3).to_pylist())
+        h, m = _unpacked(asked)
+        if len(h):
+            keep, _ = _settled(h, m)
+            yield _dealt((m[keep] % parts).astype(np.int32), h[keep], m[keep], True)
     return run
 
 
 def _by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(mark, hashes): one row per text with its repeated anchors."""
-    h, m = _packed(batches)
+    h, m = _unpacked([row for b in batches for row in zip(b.column(2).to_pylist(), b.column(3).to_pylist())])
     order = np.argsort(m, kind="stable")
     h, m = h[order], m[order]
     cuts = np.flatnonzero(np.concatenate([np.ones(min(1, len(m)), bool), np.diff(m) != 0])).tolist()
@@ -133,11 +150,12 @@ def _by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["mark", "hashes"])
 
 
-def _repeated_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[bytes]]]:
-    """(ids, starts, strings, leads, runs) of the runs at repeated anchors, from (id, text, hashes)."""
+def _repeated_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[bytes]]]:
+    """(ids, marks, starts, strings, leads, runs) of the runs at repeated anchors, from (key, text, hashes)."""
     for batch in batches:
         hashes = iter(batch.column(2).to_pylist())
-        for ids, texts in text_chunks(iter([batch])):
+        for keys, texts in text_chunks(iter([batch])):
+            ids, marks = (np.array([k[c] for k in keys], np.int64) for c in ("id", "mark"))
             owner, start, count, back, h = anchored_runs(texts)
             short, bounds = h.astype(np.uint32), np.searchsorted(owner, np.arange(len(ids) + 1))
             wanted = np.zeros(len(h), bool)
@@ -147,11 +165,11 @@ def _repeated_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarr
             owner, start, count, back = owner[wanted], start[wanted], count[wanted], back[wanted]
             runs = [texts[o][s:s + n + LENGTH - 1] for o, s, n in zip(owner.tolist(), start.tolist(), count.tolist())]
             leads = np.frombuffer(b"".join(r[b:b + 8] for r, b in zip(runs, back.tolist())), ">u8").astype(np.uint64)
-            yield np.array(ids, np.int64)[owner], start, count, leads, runs
+            yield ids[owner], marks[owner], start, count, leads, runs
 
 
 def _leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for ids, _, _, leads, _ in _repeated_runs(batches):
+    for ids, _, _, _, leads, _ in _repeated_runs(batches):
         yield pa.RecordBatch.from_arrays([pa.array(leads.view(np.int64)), pa.array(ids)], ["lead", "id"])
 
 
@@ -168,14 +186,14 @@ def _deal_runs(splitters):
             return pa.RecordBatch.from_arrays(columns, ["range", "places", "runs"])
 
         size = 0
-        for ids, start, count, leads, runs in _repeated_runs(batches):
+        for ids, marks, start, count, leads, runs in _repeated_runs(batches):
             target = np.searchsorted(leads_at, leads, side="left")
             upto = np.searchsorted(leads_at, leads, side="right")
             for k in np.flatnonzero(upto > target):
                 target[k] += np.searchsorted(ids_at[target[k]:upto[k]], ids[k], side="left")
             spread = (upto > np.searchsorted(leads_at, leads, side="left")).astype(np.int64)
             order = np.argsort(target, kind="stable")
-            places = np.stack([ids, start, count, spread], axis=1)[order]
+            places = np.stack([ids, marks, start, count, spread], axis=1)[order]
             cuts = np.flatnonzero(np.concatenate([np.ones(min(1, len(order)), bool), np.diff(target[order]) != 0])).tolist()
             for a, b in zip(cuts, [*cuts[1:], len(order)]):
                 held.setdefault(int(target[order[a]]), []).append((places[a:b], b"".join(runs[k] for k in order[a:b].tolist())))
@@ -212,16 +230,16 @@ def equal_suffixes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 def _compare_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, start, mask, string) for one key range.
+    """(id, mark, start, mask, run) for one key range.
 
-    Without ``string``, bit k of ``mask`` says that the k-th string from ``start`` also starts in a document
-    with a smaller id. With it, ``string`` is new at this place in this range but its key is spread over
-    several ranges.
+    Without ``run``, bit k of ``mask`` says that the k-th string from ``start`` also starts in a document
+    with a smaller id. With it, these strings of ``run`` are new here in this range, but their key is
+    spread over several ranges.
     """
     packed = [(p, r) for b in batches for p, r in zip(b.column(1).to_pylist(), b.column(2).to_pylist())]
     if not packed:
         return
-    ids, start, count, spread = np.frombuffer(b"".join(p for p, _ in packed), np.int64).reshape(-1, 4).T
+    ids, marks, start, count, spread = np.frombuffer(b"".join(p for p, _ in packed), np.int64).reshape(-1, 5).T
     block = b"".join(r for _, r in packed)
     del packed
     ends = np.cumsum(count + LENGTH - 1)
@@ -250,18 +268,30 @@ def _compare_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     np.bitwise_or.at(found, owner[repeat], np.int64(1) << nth[repeat])
     mask |= found
 
-    out = np.flatnonzero(mask)
-    for i in range(0, len(out), 100_000):
-        some = out[i:i + 100_000]
-        yield _places(ids[some], start[some], mask[some], [None] * len(some))
-    fresh = order[~earlier & (spread[owner[order]] == 1)]
-    for i in range(0, len(fresh), 100_000):
-        some = fresh[i:i + 100_000]
-        yield _places(ids[owner[some]], start[owner[some]] + nth[some], np.ones(len(some), np.int64), [block[a:a + LENGTH] for a in at[some].tolist()])
-
-
-def _places(ids: np.ndarray, start: np.ndarray, mask: np.ndarray, strings: list) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(start), pa.array(mask), pa.array(strings, pa.binary())], ["id", "start", "mask", "string"])
+    new_here = np.zeros(len(ids), np.int64)
+    fresh = order[~earlier]
+    np.bitwise_or.at(new_here, owner[fresh], np.int64(1) << nth[fresh])
+    new_here[spread == 0] = 0
+    for masks, with_run in ((mask, False), (new_here, True)):
+        out = np.flatnonzero(masks)
+        for i in range(0, len(out), 100_000):
+            some = out[i:i + 100_000]
+            texts = [block[a:b] if with_run else None for a, b in zip(begins[some].tolist(), ends[some].tolist())]
+            columns = [pa.array(ids[some]), pa.array(marks[some]), pa.array(start[some]), pa.array(masks[some]), pa.array(texts, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "mark", "start", "mask", "run"])
+
+
+def _across(new: DataFrame) -> DataFrame:
+    """Which strings of runs (id, mark, start, mask, run) from several ranges also start in a document with a smaller id."""
+    place = ["id", "mark", "start"]
+    runs = new.join(new.groupBy("run").agg(F.min("id").alias("earliest")), "run")
+    # Of equal runs, the first still has to be compared with other runs, string by string.
+    bits = F.filter(F.sequence(F.lit(0), F.lit(SPAN - 1)), lambda k: F.call_function("getbit", F.col("mask"), k) == 1)
+    strings = (runs.where("earliest = id").select(*place, "run", F.explode(bits).alias("nth"))
+               .select(*place, "nth", F.substring("run", F.col("nth") + 1, F.lit(LENGTH)).alias("string")))
+    first = strings.groupBy("string").agg(F.min("id").alias("earliest"))
+    repeated = strings.join(first, "string").where("earliest < id").select("id", "mark", (F.col("start") + F.col("nth")).alias("start"), F.lit(1).cast("bigint").alias("mask"))
+    return runs.where("earliest < id").select(*place, "mask").unionByName(repeated)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -295,35 +325,36 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     overlaps count. Returns ``id_col`` (an integer), ``n_bytes``, ``n_removed``, ``n_spans``
     (maximal removed runs), ``borders`` (where each run starts and ends), ``kept_sha256`` and
     ``kept`` (the bytes left; a cut may fall inside a character), one row per document. Repeats
-    within one document stay, and so do rows with the same id. Other columns are not read.
+    within one document stay, and so do those between rows with the same id. Other columns are not read.
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     text = F.coalesce(F.col(text_col), F.lit(""))
-    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), text.alias("text"), F.md5(text).alias("digest"))
+    key = F.struct("id", "mark").alias("key")
+    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), text.alias("text"), F.md5(text).alias("digest"), F.xxhash64(text).alias("mark"))
 
     # Of equal texts, only the first can have anything of its own.
-    repeated = (texts.select(F.xxhash64("text"), "text").mapInArrow(_spread_anchors(parts), "part int, hashes binary, marks binary")
-                .repartition(parts, "part").mapInArrow(_repeated_anchors(parts), "part int, hashes binary, marks binary")
+    anchors = "part int, known boolean, hashes binary, marks binary"
+    repeated = (texts.select("mark", "text").mapInArrow(_spread_anchors(parts), anchors)
+                .repartition(parts, "part").mapInArrow(_repeated_anchors(parts), anchors)
                 .repartition(parts, "part").mapInArrow(_by_text, "mark bigint, hashes binary"))
-    firsts = texts.groupBy("digest", F.xxhash64("text").alias("mark")).agg(F.min("id").alias("first"))
-    marked = staged(firsts.join(repeated, "mark", "left").select("digest", "first", "hashes"), "repeated-anchors")
-    own = marked.where("hashes is not null").select(F.col("first").alias("id"), "hashes")
+    firsts = texts.groupBy("digest", "mark").agg(F.min("id").alias("first"))
+    marked = staged(firsts.join(repeated, "mark", "left").select("digest", "mark", "first", "hashes"), "repeated-anchors")
+    own = marked.where("hashes is not null").select(F.col("first").alias("id"), "mark", "hashes")
 
-    sample = own.orderBy(F.xxhash64("id")).limit(SAMPLE)
-    leads = sorted((r["lead"] % (1 << 64), r["id"]) for r in texts.join(F.broadcast(sample), "id").select("id", "text", "hashes")
+    sample = own.orderBy("mark").limit(SAMPLE)
+    leads = sorted((r["lead"] % (1 << 64), r["id"]) for r in texts.join(F.broadcast(sample), ["id", "mark"]).select(key, "text", "hashes")
                    .mapInArrow(_leads, "lead bigint, id bigint").collect())
-    cuts = [leads[len(leads) * k // parts] for k in range(1, parts)] if leads else []
+    run_bytes = (own.agg(F.sum(F.octet_length("hashes"))).first()[0] or 0) // 4 * RUN_BYTES
+    ranges = max(parts, run_bytes // RANGE_BYTES)
+    cuts = [leads[len(leads) * k // ranges] for k in range(1, ranges)] if leads else []
     splitters = spark.sparkContext.broadcast((np.array([c[0] for c in cuts], np.uint64), np.array([c[1] for c in cuts], np.int64)))
-    compared = staged(texts.join(own, "id").select("id", "text", "hashes")
-                      .mapInArrow(_deal_runs(splitters), "range int, places binary, runs binary").repartitionById(parts, "range")
-                      .mapInArrow(_compare_range, "id bigint, start bigint, mask bigint, string binary"), "compared-ranges")
-    spread = compared.where("string is not null").select("id", "start", "mask", "string")
-    across = (spread.join(spread.groupBy("string").agg(F.min("id").alias("earliest")), "string").where("earliest < id")
-              .select("id", "start", "mask"))
-    found = (compared.where("string is null").select("id", "start", "mask").unionByName(across)
-             .groupBy("id").agg(F.collect_list(F.struct("start", "mask")).alias("cuts")))
-    plan = marked.select("digest", "first").join(found.withColumnRenamed("id", "first"), "first", "left")
+    compared = staged(texts.join(own, ["id", "mark"]).select(key, "text", "hashes")
+                      .mapInArrow(_deal_runs(splitters), "range int, places binary, runs binary").repartitionById(ranges, "range")
+                      .mapInArrow(_compare_range, "id bigint, mark bigint, start bigint, mask bigint, run binary"), "compared-ranges")
+    found = (compared.where("run is null").drop("run").unionByName(_across(compared.where("run is not null")))
+             .groupBy(F.col("id").alias("first"), "mark").agg(F.collect_list(F.struct("start", "mask")).alias("cuts")))
+    plan = marked.select("digest", "mark", "first").join(found, ["first", "mark"], "left").drop("mark")
     out = "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, borders array<bigint>, kept_sha256 string, kept binary"
     return (texts.join(plan, "digest").select("id", "text", (F.col("id") > F.col("first")).alias("copy"), "cuts")
             .mapInArrow(_remove, out).withColumnRenamed("id", id_col))
