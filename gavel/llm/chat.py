@@ -18,6 +18,11 @@ SYSTEM = "system"
 NAMELESS = "unknown"
 
 
+def _plain(text: Column) -> Column:
+    """``text`` with the control markers in it broken up by a backslash, so that it cannot end or begin a turn."""
+    return F.regexp_replace(text, r"<(?=\|im_(start|end)\|>)", r"<\\")
+
+
 def _header(kind: Column, name: Column) -> Column:
     return F.concat(F.lit(BEGIN), kind, F.when(kind == "user", F.concat(F.lit(" name="), name)).otherwise(F.lit("")), F.lit("\n"))
 
@@ -32,20 +37,21 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
     nothing is trained. A rendering is its segments joined in order of ``position``.
 
     Turns are ordered by turn number, NULLs last, then by speaker and text; repeated rows are
-    rendered as often as they occur. The speaker ``system`` stays the system in all renderings
+    rendered as often as they occur. Control markers in texts and names get a backslash, and line breaks
+    in names become spaces. The speaker ``system`` stays the system in all renderings
     and, like turns without a speaker, gives no perspective, so a conversation with no other
     speaker has no rendering. A NULL text is an empty turn. Other columns are not read.
     """
     rows = turns.select(F.col(conv_col).alias("conv_id"), F.col(turn_col).alias("turn"),
                         F.coalesce(F.col(speaker_col), F.lit(NAMELESS)).alias("speaker"),
-                        F.col(speaker_col).isNotNull().alias("named"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+                        F.col(speaker_col).isNotNull().alias("named"), _plain(F.coalesce(F.col(text_col), F.lit(""))).alias("text"))
     order = [F.col("turn").isNull(), F.col("turn"), F.col("speaker"), F.col("text")]
     placed = running_totals(rows, ["conv_id"], order, {}, "position")
     people = (rows.where(F.col("named") & (F.col("speaker") != SYSTEM))
               .select(F.col("conv_id").alias("__conv"), F.col("speaker").alias("perspective")).distinct())
     own = F.col("named") & (F.col("speaker") == F.col("perspective"))
     kind = F.when(own, "assistant").when(F.col("speaker") == SYSTEM, SYSTEM).otherwise("user")
-    head = _header(kind, F.col("speaker"))
+    head = _header(kind, _plain(F.regexp_replace("speaker", r"[\r\n]+", " ")))
     return (placed.join(people, F.col("conv_id").eqNullSafe(F.col("__conv")))
             .withColumns({"head": head, "trained": own})
             .select("conv_id", "perspective", "position", "speaker",

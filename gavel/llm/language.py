@@ -146,8 +146,11 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
             rarity[feature] = n
     rarity = np.log((1 + total) / (1 + np.minimum(rarity, total))) + 1
 
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id", "hash"))
-    chosen = (rows.select("id", "lang", "hash").withColumn("place", place).where(F.col("place") <= per_language)
+    # A limit on the hash leaves a few times the wanted rows of each language to be ranked.
+    keys = rows.select("id", "lang", "hash", F.xxhash64("id", "hash").alias("order")).distinct()
+    limits = keys.groupBy("lang").agg((4 * per_language / F.count(F.lit(1)) * 2.0**64 - 2.0**63).alias("limit"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("order", "id", "hash"))
+    chosen = (keys.join(limits, "lang").where(F.col("order") <= F.col("limit")).withColumn("place", place).where(F.col("place") <= per_language)
               .select(F.col("id").alias("chosen_id"), F.col("hash").alias("chosen_hash")).distinct())
     same = F.col("id").eqNullSafe(F.col("chosen_id")) & (F.col("hash") == F.col("chosen_hash"))
     sample = sorted(tuple(r) for r in rows.join(F.broadcast(chosen), same, "left_semi").dropDuplicates(["id", "lang", "hash"]).select("lang", "text")

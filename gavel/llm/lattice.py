@@ -183,7 +183,7 @@ def score_documents(docs: DataFrame, learn_from: Column, tokenizer_file: str, id
     Tokens are the words between ASCII white space, A-Z in lower case, and one end per text; a NULL
     text has only its end. Returns ``id_col``, ``n_tokens``, ``n_known`` (tokens that training saw),
     ``train_tokens``, ``base_score`` (add-one unigram probabilities of whole words) and ``score``
-    (the lattice model), one row per row of ``docs``; ids must not repeat. Other columns are not read.
+    (the lattice model), one row per row of ``docs``. Other columns are not read.
     """
     spark = docs.sparkSession
     named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(learn_from, F.lit(False)).alias("learn"))
@@ -237,13 +237,16 @@ def score_documents(docs: DataFrame, learn_from: Column, tokenizer_file: str, id
                                               pa.array(sums, pa.struct([("known", pa.int64()), ("base", pa.float64()), ("log", pa.float64())]))],
                                              ["id", "word", "times", "sums"])
 
+    # A text's rows have its id and hash. Equal rows add up and are told apart again at the end.
     kind = docs.schema[id_col].dataType.simpleString()
-    used = named.select("id", "text").mapInArrow(look_up, f"id {kind}, word binary, times bigint, sums struct<known: bigint, base: double, log: double>")
+    used = named.select(F.struct("id", F.xxhash64("text").alias("mark")).alias("id"), "text").mapInArrow(look_up, f"id struct<id: {kind}, mark: bigint>, word binary, times bigint, sums struct<known: bigint, base: double, log: double>")
     c = F.coalesce("n", F.lit(0))
     return (used.join(scored, "word", "left").groupBy("id")
-            .agg(F.sum("times").alias("n_tokens"),
+            .agg(F.count("sums").alias("copies"), F.sum("times").alias("n_tokens"),
                  F.sum(F.coalesce("sums.known", F.when(c > 0, F.col("times")), F.lit(0))).alias("n_known"),
                  F.sum(F.coalesce("sums.base", F.col("times") * F.log10(c + 1))).alias("counts"),
                  F.sum(F.coalesce("sums.log", F.col("times") * F.col("log"))).alias("score"))
-            .select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"),
+            .withColumns({c: F.col(c) / F.col("copies") for c in ("counts", "score")} | {c: F.expr(f"{c} div copies") for c in ("n_tokens", "n_known")})
+            .select(F.col("id.id").alias(id_col), F.explode(F.sequence(F.lit(1).cast("bigint"), "copies")).alias("copy"), "n_tokens", "n_known", "counts", "score")
+            .select(id_col, "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"),
                     (F.col("counts") - F.col("n_tokens") * log10(tokens + kinds + 1)).alias("base_score"), "score"))

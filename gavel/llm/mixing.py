@@ -48,7 +48,9 @@ def share_budget(nodes: DataFrame, parents: list[str], label: str) -> DataFrame:
 
 
 def leaf_budgets(leaves: DataFrame, weights: Mapping[str, Mapping[str, float]], budget: float) -> DataFrame:
-    """``leaves`` (one column per level, capacity) with the ``budget`` of each."""
+    """``leaves`` (one column per level, capacity) with the ``budget`` of each; those below a weight of 0 are left out."""
+    for label in LEVELS:
+        leaves = leaves.where(_weight(label, weights.get(label, {})) > 0)
     above = leaves
     for depth, label in enumerate(LEVELS):
         parents, path = list(LEVELS[:depth]), list(LEVELS[:depth + 1])

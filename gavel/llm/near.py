@@ -114,6 +114,10 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b", shared.alias("shared"), (F.size("set_a") + F.size("set_b") - shared).alias("all")))
 
 
+def _ids_repeat(docs: DataFrame, id_col: str) -> bool:
+    return not docs.groupBy(F.col(id_col).alias("id")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").isEmpty()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents that are linked by a shingle similarity of at least 0.75.
 
@@ -121,11 +125,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     five words is one shingle. Returns ``id_col`` (an integer), ``n_shingles``, ``component_id``
     (smallest id of the group) and ``kept`` (whether that is the document itself), one row per row
     of ``docs``. A text that is NULL or has no words has an empty set and is linked with nothing.
-    A row with a NULL id is left out. Other columns are not read.
+    A row with a NULL id is left out. Rows that share an id are told apart by their texts, and one
+    row of a group is kept. Other columns are not read.
 
     A pair exactly at the limit shares none of the bands, and so is missed, once in about 10,000 times.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    if _ids_repeat(texts, "id"):
+        numbered = staged(running_totals(texts, [], [F.col("id"), F.xxhash64("text")], {}, "row"), "numbered")
+        ids = numbered.select(F.col("row").alias("component_id"), F.col("id").alias("component"))
+        return (near_duplicates(numbered, "row", "text").join(numbered.select("row", "id"), "row").join(ids, "component_id")
+                .select(F.col("id").alias(id_col), "n_shingles", F.col("component").alias("component_id"), "kept"))
     sketches = staged(texts.mapInArrow(_sketch, "id bigint, n bigint, one bigint, two bigint, bands array<bigint>"), "sketches")
 
     # Equal sets are one document from here on, the smallest of them.

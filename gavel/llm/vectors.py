@@ -189,13 +189,13 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     Returns ``id_col`` (an integer), ``n_links`` (other vectors linked directly), ``component_id``
     (smallest id reachable by links) and ``kept`` (whether that is the vector itself), one row per
     row of ``vectors``. A vector that is NULL or zero, or holds a NULL, infinity or NaN, is linked with
-    nothing. Vectors shorter than the longest are taken as ending in zeros. Other columns are not read.
+    nothing. Rows with the same id and vector count as one. Vectors shorter than the longest are taken as ending in zeros. Other columns are not read.
     """
     spark = vectors.sparkSession
     every = vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
     width = every.agg(F.max(F.size("vector"))).first()[0] or 0
     width = max(width, LEADING + 1)
-    firsts = staged(every.where("vector is not null").groupBy("vector").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")), "vectors")
+    firsts = staged(every.where("vector is not null").groupBy("vector").agg(F.min("id").alias("first"), F.count_distinct(F.struct("id")).alias("copies")), "vectors")
 
     moments = np.zeros(width * width)
     for cell, value in firsts.select("vector").mapInArrow(_moments(width), "cell int, value double").groupBy("cell").agg(F.sum("value")).collect():
