@@ -44,9 +44,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Nine tenths of all words, shared evenly among the sources of a language; no document is repeated."""
-    keyed = docs.withColumn("key", F.struct("doc_id", F.xxhash64("text").alias("hash")))
-    chosen = mix_documents(keyed, F.lit("text"), {"lang": language_weights(docs)}, share=KEPT_SHARE, max_epochs=1, id_col="key")
-    return keyed.join(chosen.select("key"), "key", "left_semi").drop("key")
+    keyed = docs.withColumn("__key", F.struct("doc_id", F.xxhash64("text").alias("hash")))
+    chosen = mix_documents(keyed, F.lit("text"), {"lang": language_weights(docs)}, share=KEPT_SHARE, max_epochs=1, id_col="__key")
+    return keyed.join(chosen.select("__key"), "__key", "left_semi").drop("__key")
 
 
 def language_weights(docs: DataFrame) -> dict[str, float]:
