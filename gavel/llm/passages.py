@@ -30,7 +30,7 @@ SPAN = LENGTH - ANCHOR + 1  # the most strings that can share an anchor
 PLACE_BITS = 28
 SAMPLE = 2000  # documents that give the splitters
 RUN_BYTES = 80  # of a run and its place, on average
-RANGE_BYTES = 1 << 26  # what one range holds in memory
+RANGE_BYTES = 1 << 23  # of runs in a range, which are sorted in memory
 
 
 def anchored_runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
@@ -346,7 +346,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     leads = sorted((r["lead"] % (1 << 64), r["id"]) for r in texts.join(F.broadcast(sample), ["id", "mark"]).select(key, "text", "hashes")
                    .mapInArrow(_leads, "lead bigint, id bigint").collect())
     run_bytes = (own.agg(F.sum(F.octet_length("hashes"))).first()[0] or 0) // 4 * RUN_BYTES
-    ranges = max(parts, run_bytes // RANGE_BYTES)
+    ranges = 1 + run_bytes // RANGE_BYTES
     cuts = [leads[len(leads) * k // ranges] for k in range(1, ranges)] if leads else []
     splitters = spark.sparkContext.broadcast((np.array([c[0] for c in cuts], np.uint64), np.array([c[1] for c in cuts], np.int64)))
     compared = staged(texts.join(own, ["id", "mark"]).select(key, "text", "hashes")

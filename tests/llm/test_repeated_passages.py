@@ -2,6 +2,7 @@
 
 import random
 
+from gavel.llm import passages
 from gavel.llm.passages import remove_repeated_passages
 
 
@@ -27,18 +28,14 @@ def removal(spark, rows):
     return sorted((r.doc_id, r.n_bytes, r.n_removed) for r in got.collect())
 
 
-def test_a_passage_in_thousands_of_documents(spark):
+def test_a_passage_in_thousands_of_documents(spark, monkeypatch):
     rng = random.Random(5)
     words = ["".join(rng.choices("abcdefghij", k=rng.randrange(2, 9))) for _ in range(400)]
     some = lambda n: " ".join(rng.choices(words, k=n))
     shared, other = some(60), some(25)
     rows = [(i, f"{some(3)} {shared[rng.choice([0, 0, 40]):]} {some(2)}{other if i % 3 else ''} {some(12)}") for i in range(2500)]
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "40")  # so that the passage is spread over many ranges
-    try:
-        assert removal(spark, rows) == plain_removal(rows)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+    monkeypatch.setattr(passages, "RANGE_BYTES", 20_000)  # so that the passage is spread over many ranges
+    assert removal(spark, rows) == plain_removal(rows)
 
 
 def test_texts_with_one_id_keep_what_is_their_own(spark):
