@@ -18,7 +18,7 @@ from gavel.functions.parsing import (decimal_number, digit_shape, folded, is_str
                                      lenient_integer, strict_utc_date, strict_utc_timestamp)
 from gavel.operators.quality import all_hold, rule_report, verdict
 from gavel.operators.ranking import top_k_with_ties
-from gavel.operators.sequence import ordered_scan
+from gavel.operators.running import running_totals
 from gavel.plans.model import BUYER_RULES, TRANSACTION_RULES, silver_transactions
 
 
@@ -72,14 +72,15 @@ def auction_highest_bid(silver_tx: DataFrame) -> DataFrame:
 def bid_sequence(silver_tx: DataFrame) -> DataFrame:
     """Each distinct bid of a sale numbered in time order, with its rise over the sale's previous maximum.
 
-    Uses :func:`~gavel.operators.sequence.ordered_scan`, so a hot sale is numbered by
+    Uses :func:`~gavel.operators.running.running_totals`, so a hot sale is numbered by
     many tasks rather than one.
     """
     bids = (silver_tx.filter(F.col("sales_id").isNotNull() & F.col("datetime").isNotNull())
             .select("sales_id", "datetime", "transactioner", "transaction", "item_id").distinct())
     order = [F.col("datetime"), F.col("transaction"), F.col("transactioner"), F.col("item_id")]
-    scanned = ordered_scan(bids, "sales_id", order, F.unix_micros("datetime"), value="transaction")
-    return scanned.select("sales_id", "datetime", "transactioner", "transaction", "item_id", "seq", "prev_max",
+    scanned = running_totals(bids, ["sales_id"], order, {}, "seq", maxima={"prev_max": "transaction"})
+    return scanned.select("sales_id", "datetime", "transactioner", "transaction", "item_id",
+                          F.col("seq").cast("int").alias("seq"), "prev_max",
                           (F.col("transaction") - F.col("prev_max")).alias("raise"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gavel.operators.latest import ascending_nulls_last, first_per_key
 from gavel.operators.ranking import top_k_with_ties
-from gavel.operators.sequence import ordered_scan
+from gavel.operators.running import running_totals
 from gavel.operators.sketches import frequent_items
 from tests.compare import bag
 
@@ -20,20 +20,34 @@ def _skewed(spark, n=3000, seed=3):
     return spark.createDataFrame(rows, "k int, t int, v string")
 
 
-
-def test_ordered_scan_matches_windows(spark):
-    df = _skewed(spark).withColumn("amount", F.col("t") * 1.5)
+def test_running_scan_matches_windows(spark):
+    df = _skewed(spark).withColumn("amount", F.when(F.col("t") % 7 != 0, F.col("t") * 1.5))
     order = [F.col("t"), F.col("v"), F.col("amount")]
-    got = ordered_scan(df, "k", order, F.col("t"), value="amount", following=["v"], hot=[7, 12], pieces=6)
+    got = running_totals(df, ["k"], order, {"sum_before": "t"}, "seq", {"prev_max": "amount"}, {"next_v": "v", "next_t": "t"})
     w = Window.partitionBy("k").orderBy(*order)
-    want = (df.withColumn("seq", F.row_number().over(w))
-            .withColumn("prev_max", F.max("amount").over(w.rowsBetween(Window.unboundedPreceding, -1)))
-            .withColumn("next_v", F.lead("v").over(w)))
-    cols = ["k", "seq", "prev_max", "next_v"]
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    want = df.withColumns({"seq": F.row_number().over(w), "sum_before": F.coalesce(F.sum("t").over(before), F.lit(0)),
+                           "prev_max": F.max("amount").over(before), "next_v": F.lead("v").over(w), "next_t": F.lead("t").over(w)})
     # rows tied in (t, v, amount) are interchangeable, so compare the numbering and carried values only
+    cols = ["k", "seq", "sum_before", "prev_max", "next_v", "next_t"]
     assert bag(got.select(cols).collect()) == bag(want.select(cols).collect())
 
 
+def test_a_key_with_half_the_rows_is_scanned_by_several_tasks(spark):
+    """No share of rows makes a key count as large: ranges are cut wherever they fill up."""
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        df = spark.range(40_000).select(F.when(F.col("id") % 2 == 0, F.lit(-1)).otherwise(F.col("id")).alias("k"), "id")
+        got = running_totals(df, ["k"], [F.col("id")], {}, "seq", following={"next_id": "id"}).where("k = -1")
+        tasks = got.select("seq", F.spark_partition_id().alias("task")).groupBy("task").count().count()
+        wrong = got.where("seq != id / 2 + 1 or next_id != id + 2 or (next_id is null and id != 39998)").count()
+    finally:
+        spark.conf.set(coalesce, before)
+    assert tasks > 1 and wrong == 0
+
+
 def test_top_k_keeps_ties(spark):
     df = spark.createDataFrame([(i, c) for i, c in enumerate([5, 9, 9, 7, 7, 7, 1, None])], "id int, c int")
     got = {r.id: r["rank"] for r in top_k_with_ties(df, "c", 3).collect()}
