@@ -1,25 +1,28 @@
 """Exact deduplication of texts through an extendible-hash index on shared files.
 
-Every text has a 64-bit key. The leading bits of the key choose a bucket through a directory
-that starts with one entry and doubles wherever a bucket holds too many different keys. The
-index files are sorted by bucket, so each task owns a range of keys. Keys that occur once need
-no further work; texts whose keys repeat are compared byte for byte, so texts that only share
-a key stay apart, chained under that key.
-
-Everything is a plan of built-in functions. Groups are counted before rows move, so the
-largest group of copies costs no more than any other rows.
+Every text has a 64-bit key. The leading bits of the key choose a bucket through a directory,
+which doubles until no bucket of several keys holds more bytes than it should. Each bucket has
+an owner task. It receives the bucket's texts, chains those with the same key and compares
+them byte for byte, so texts that only share a key stay apart. The owners write what they find to
+the index, without the texts.
+
+A key with many bytes (a text with very many copies) is dealt in parts to several owners, whose
+counts are added up. Everything is a plan of built-in functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.sources.staging import staged
 
 ASCII_SPACE = r"[\x20\x09-\x0D]+"
-DIRECTORY_BITS = 12
-BUCKET_KEYS = 1_000_000
+BUCKET_BYTES = 4 << 20
+PARTS_PER_BUCKET = 8
+#: The directory goes to every task, so for very large inputs buckets grow instead of their number.
+MAX_BUCKETS = 1 << 17
+MAX_BITS = 20
 
 
 def one_space(text: Column) -> Column:
@@ -27,48 +30,44 @@ def one_space(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), ASCII_SPACE, " ")
 
 
-def _slot(key: Column, bits: int) -> Column:
-    return F.shiftrightunsigned(key, 64 - bits) if bits else F.lit(0).cast("bigint")
+def _slot(bits: int) -> Column:
+    return F.shiftrightunsigned("key", 64 - bits)
 
 
-def directory(counts: dict[int, int], bits: int, bucket_keys: int) -> list[tuple[int, int]]:
+def directory(loads: dict[int, int], bits: int, capacity: int) -> list[tuple[int, int]]:
     """The (slot, bucket) pairs of an extendible-hash directory with ``2**bits`` slots.
 
-    ``counts`` has the number of keys per slot. Starting from one bucket for all slots, a
-    bucket with over ``bucket_keys`` keys is split in two until it is a single slot. A bucket
-    is named by its first slot.
+    ``loads`` has the load of each slot. Starting from one bucket for all slots, a bucket
+    with a load over ``capacity`` is split in two until it is a single slot. A bucket is named
+    by its first slot.
     """
     out, todo = [], [(0, 1 << bits)]
     while todo:
         first, width = todo.pop()
         slots = range(first, first + width)
-        if width > 1 and sum(counts.get(s, 0) for s in slots) > bucket_keys:
+        if width > 1 and sum(loads.get(s, 0) for s in slots) > capacity:
             todo += [(first, width // 2), (first + width // 2, width // 2)]
         else:
             out += [(s, first) for s in slots]
     return sorted(out)
 
 
-def build_index(texts: DataFrame, measures: dict[str, Column], bucket_keys: int = BUCKET_KEYS) -> DataFrame:
-    """Write the index of ``texts`` (id, text) and return it: bucket, key, id, digest and ``measures``.
+def plan_directory(keys: DataFrame, total: int, capacity: int) -> tuple[int, list[tuple[int, int]]]:
+    """The directory for ``keys`` (key, load) and the number of its bits.
 
-    The directory has at most ``2**DIRECTORY_BITS`` slots, whatever the number of texts.
+    It doubles while a slot of several keys is overfull, up to ``2**MAX_BITS`` slots; an owner
+    works through a bucket that is still too large by spilling.
     """
-    spark = texts.sparkSession
-    keyed = staged(texts.select("id", F.xxhash64("text").alias("key"), F.sha2("text", 256).alias("digest"),
-                                *(c.alias(name) for name, c in measures.items())), "text-keys")
-    slot = _slot(F.col("key"), DIRECTORY_BITS)
-    counts = {r["slot"]: r["n"] for r in keyed.select("key").distinct().groupBy(slot.alias("slot"))
-              .agg(F.count(F.lit(1)).alias("n")).collect()}
-    slots = spark.createDataFrame(directory(counts, DIRECTORY_BITS, bucket_keys), "slot bigint, bucket bigint")
-    owned = (keyed.withColumn("slot", slot).join(F.broadcast(slots), "slot")
-             .select("bucket", "key", "id", "digest", *measures))
-    return staged(owned.repartitionByRange("bucket", "key", "id").sortWithinPartitions("bucket", "key", "id"),
-                  "text-index")
+    bits = min(MAX_BITS, max(1, (total // capacity).bit_length() + 1))
+    while True:
+        slots = keys.groupBy(_slot(bits).alias("slot")).agg(F.sum("load").alias("load"), F.count(F.lit(1)).alias("keys")).collect()
+        if bits == MAX_BITS or not any(r["load"] > capacity and r["keys"] > 1 for r in slots):
+            return bits, directory({r["slot"]: r["load"] for r in slots}, bits, capacity)
+        bits = min(MAX_BITS, bits + 2)
 
 
 def equal_texts(docs: DataFrame, id_col: str, text: Column, measures: dict[str, Column] | None = None,
-                bucket_keys: int = BUCKET_KEYS) -> DataFrame:
+                bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Group rows whose ``text`` is the same, byte for byte.
 
     Returns one row per row of ``docs``: ``id``, ``keep_id`` (smallest id of its group),
@@ -77,15 +76,30 @@ def equal_texts(docs: DataFrame, id_col: str, text: Column, measures: dict[str,
     ``keep_id`` unless its group has no other.
     """
     measures = measures or {}
-    texts = docs.select(F.col(id_col).alias("id"), text.alias("text"))
-    index = build_index(texts, measures, bucket_keys)
-    repeated = index.groupBy("bucket", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    chains = (texts.withColumn("key", F.xxhash64("text")).join(repeated, "key", "left_semi")
-              .groupBy("key", "text").agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-              .select("key", F.sha2("text", 256).alias("digest"), "keep_id", "group_size"))
-    return (index.join(chains, ["key", "digest"], "left")
-            .select("id", F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"),
-                    F.coalesce("group_size", F.lit(1)).alias("group_size"), "digest", *measures))
+    spark = docs.sparkSession
+    texts = docs.select(F.col(id_col).alias("id"), text.alias("text")).withColumn("key", F.xxhash64("text"))
+    keys = staged(texts.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("text") + 16).alias("bytes")), "text-keys")
+    total = keys.agg(F.sum("bytes")).first()[0] or 0
+    capacity = max(bucket_bytes, total // MAX_BUCKETS)
+    parts = F.least("n", F.ceil(F.col("bytes") * PARTS_PER_BUCKET / capacity))
+    sized = keys.select("key", parts.alias("parts"), F.ceil(F.col("bytes") / parts).alias("load"))
+    bits, slots = plan_directory(sized, total, capacity)
+
+    # Keys of several parts have over an eighth of a bucket each, so they are few.
+    divided = F.broadcast(sized.where("parts > 1").select("key", "parts"))
+    owners = F.broadcast(spark.createDataFrame(slots, "slot bigint, bucket bigint"))
+    dealt = (texts.join(divided, "key", "left").withColumn("slot", _slot(bits)).join(owners, "slot")
+             .withColumn("part", F.coalesce(F.pmod(F.xxhash64("id"), "parts"), F.lit(0)))
+             .repartition("bucket", "part"))
+    chain = Window.partitionBy("bucket", "part", "key", "text")
+    index = staged(dealt.select("key", "parts", "id", F.min("id").over(chain).alias("keep_id"), F.count(F.lit(1)).over(chain).alias("group_size"),
+                                F.sha2("text", 256).alias("digest"), *(c.alias(name) for name, c in measures.items())), "text-index")
+
+    columns = ["id", "keep_id", "group_size", "digest", *measures]
+    spread = index.where("parts is not null")
+    groups = spread.groupBy("key", "digest").agg(F.min("keep_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    return (index.where("parts is null").select(columns)
+            .unionByName(spread.drop("keep_id", "group_size").join(groups, ["key", "digest"]).select(columns)))
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

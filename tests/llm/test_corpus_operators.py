@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from gavel.llm.bpe import WordBpe, decode_documents, encode_documents
 from gavel.llm.chat import rotate_perspectives
 from gavel.llm.components import connected_components
-from gavel.llm.exact import directory, drop_exact_duplicates, exact_duplicates
+from gavel.llm.exact import directory, drop_exact_duplicates, equal_texts, exact_duplicates, plan_directory
 from gavel.llm.language import identify_languages
 from gavel.llm.lattice import Lattice, score_documents, vocabulary_pieces
 from gavel.llm.mixing import mix_documents
@@ -148,6 +148,28 @@ def test_directory_splits_only_full_buckets():
     assert directory({0: 5, 1: 5, 6: 1}, 3, 4) == [(0, 0), (1, 1), (2, 2), (3, 2), (4, 4), (5, 4), (6, 4), (7, 4)]
 
 
+def test_directory_doubles_until_keys_part(spark):
+    # The first two keys agree in their first five bits, the third is far from both.
+    keys = spark.createDataFrame([(0, 60), (1 << 58, 60), (1 << 62, 10)], "key bigint, load bigint")
+    bits, slots = plan_directory(keys, 130, 100)
+    assert bits >= 6 and len({dict(slots)[k >> (64 - bits)] for k in (0, 1 << 58)}) == 2
+
+
+def test_small_buckets_and_divided_keys_give_the_same_groups(spark):
+    texts = ["copy" * 20] * 300 + [f"text {i % 70}" for i in range(200)] + ["long " * 2000, "", ""]
+    docs = spark.createDataFrame([(i if i % 50 else None, t) for i, t in enumerate(texts)], "id int, text string")
+    want = {}
+    for i, t in enumerate(texts):
+        want.setdefault(t, []).append(i if i % 50 else None)
+    for size in (200, 1 << 20):
+        got = equal_texts(docs, "id", F.col("text"), {"length": F.length("text")}, bucket_bytes=size).collect()
+        assert len(got) == len(texts)
+        for r in got:
+            group = next(g for t, g in want.items() if hashlib.sha256(t.encode()).hexdigest() == r["digest"])
+            assert r["id"] in group and r["group_size"] == len(group)
+            assert r["keep_id"] == min((i for i in group if i is not None), default=None)
+
+
 def test_perspectives(spark):
     # Made-up turns: three speakers, a system prompt, a speaker and a turn number missing.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, 3, None, "psst"), (1, None, "ann", "Bye"), (2, 0, None, "alone")]
