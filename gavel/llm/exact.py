@@ -97,7 +97,7 @@ def equal_texts(docs: DataFrame, id_col: str, text: Column, measures: dict[str,
 
     columns = ["id", "keep_id", "group_size", "digest", *measures]
     spread = index.where("parts is not null")
-    groups = spread.groupBy("key", "digest").agg(F.min("keep_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    groups = F.broadcast(spread.groupBy("key", "digest").agg(F.min("keep_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")))
     return (index.where("parts is null").select(columns)
             .unionByName(spread.drop("keep_id", "group_size").join(groups, ["key", "digest"]).select(columns)))
 
