@@ -1,9 +1,10 @@
 """Near-duplicate vectors by exact cosine similarity.
 
 Vectors are scaled to length 1 and turned so that their leading dimensions carry the most variance.
-They are cut into tiles, boxes over the leading dimensions, and large tiles into blocks. A vector
-visits only blocks whose box is near enough for a link. A block meets its visitors a batch
-at a time: the products of the leading dimensions come first, and with the lengths of what is left
+They are cut into tiles, boxes over the leading dimensions, and large tiles into blocks. Neighbouring
+blocks form groups as large as a task can hold, and each pair of groups is compared by itself, so a vector
+is sent at most once per group. Within a pair, a vector meets only blocks whose box is near enough for
+a link: the products of the leading dimensions come first, and with the lengths of what is left
 they bound the cosine; only pairs that can still reach the threshold are worked out in full.
 
 Equal vectors are compared once. A block reports link counts and the edges of a spanning forest, so
@@ -12,6 +13,7 @@ a large group of near copies gives as many rows as it has vectors.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -26,6 +28,8 @@ from gavel.sources.staging import staged
 
 THRESHOLD = 0.95
 BLOCK = 2048
+GROUP_BYTES = 64 << 20  # of vectors that a task holds at a time
+BATCH = 1024
 SAMPLE = 20_000
 LEADING = 16
 SLACK = 1e-4  # covers the rounding of single precision in the bounds
@@ -37,8 +41,8 @@ class Tiles:
 
     axes: np.ndarray
     cuts: list[tuple[int, float, int, int]] = field(default_factory=list)  # dimension, value, below, above; tiles are ~number
+    spans: list[tuple[int, int]] = field(default_factory=list)  # first and last tile under each cut
     tiles: int = 0
-    first_block: np.ndarray | None = None
 
     def grow(self, points: np.ndarray, size: float, depth: int = 0) -> int:
         """Halve ``points`` along the dimension in which they spread most until a tile has at most ``size``."""
@@ -49,16 +53,21 @@ class Tiles:
         if len(points) <= size or not below.any() or depth > 40:
             self.tiles += 1
             return ~(self.tiles - 1)
-        at = len(self.cuts)
+        at, start = len(self.cuts), self.tiles
         self.cuts.append((dimension, value, 0, 0))
+        self.spans.append((0, 0))
         self.cuts[at] = (dimension, value, self.grow(points[below], size, depth + 1), self.grow(points[~below], size, depth + 1))
+        self.spans[at] = (start, self.tiles - 1)
         return at
 
-    def within(self, points: np.ndarray, reach: float) -> Iterator[tuple[int, np.ndarray]]:
-        """(tile, positions): the tiles that each point's surroundings of radius ``reach`` touch."""
+    def within(self, points: np.ndarray, reach: float, first: int = 0, last: float = math.inf) -> Iterator[tuple[int, np.ndarray]]:
+        """(tile, positions): the tiles from ``first`` to ``last`` that each point's surroundings of radius ``reach`` touch."""
         todo = [(0 if self.cuts else ~0, np.arange(len(points)), np.zeros((len(points), LEADING)))]
         while todo:
             node, rows, away = todo.pop()
+            start, end = self.spans[node] if node >= 0 else (~node, ~node)
+            if end < first or start > last:
+                continue
             if node < 0:
                 yield ~node, rows
                 continue
@@ -97,6 +106,14 @@ def _moments(width: int):
     return run
 
 
+def group_count(total: int, width: int, tasks: int) -> int:
+    """Into how many groups to put ``total`` vectors; each is sent at most that many times.
+
+    A group must fit in a task, and the pairs of groups should keep ``tasks`` tasks busy.
+    """
+    return max(1, -(-total * width * 8 // GROUP_BYTES), min(math.isqrt(2 * tasks), -(-total // BLOCK)))
+
+
 class Block:
     """The vectors of one block, their link counts and their groups so far."""
 
@@ -106,7 +123,6 @@ class Block:
         self.tail = np.linalg.norm(rows[:, LEADING:], axis=1).astype(np.float32)
         self.links = np.zeros(len(ids), np.int64)
         self.group = np.arange(len(ids))
-        self.edges: list[tuple[int, int]] = []
 
     def meet(self, ids: np.ndarray, copies: np.ndarray, rows: np.ndarray, own: bool, threshold: float) -> tuple[np.ndarray, list]:
         """Links of each visitor with the block, and an edge for each visitor that has any."""
@@ -133,53 +149,104 @@ class Block:
         return links, edges
 
 
-def _links(threshold: float):
-    """(id, other, links): link counts per vector and edges, from rows sorted by block with its own first."""
-    def results(counts: list, edges: list) -> pd.DataFrame:
-        ids = np.concatenate([c[0] for c in counts]) if counts else np.empty(0, np.int64)
-        n = np.concatenate([c[1] for c in counts]) if counts else np.empty(0, np.int64)
-        a, b = (np.array([e[k] for e in edges], np.int64) for k in (0, 1))
-        return pd.DataFrame({"id": np.concatenate([ids, a]), "other": np.concatenate([ids, b]), "links": np.concatenate([n, np.zeros(len(a), np.int64)])})
+@dataclass
+class Layout:
+    """Where vectors lie: the tiles, each tile's first block (and the end), and each block's group."""
+
+    tiles: Tiles
+    first: np.ndarray
+    group: np.ndarray
+    reach: float
+
+    def own_block(self, ids: np.ndarray, tile: np.ndarray) -> np.ndarray:
+        """The block of each vector; the ids spread a tile's vectors over its blocks."""
+        return self.first[tile] + (ids * 2654435761 >> 7) % np.maximum(self.first[tile + 1] - self.first[tile], 1)
+
+    def groups_near(self, points: np.ndarray) -> np.ndarray:
+        """Whether (point, group) may hold links."""
+        near = np.zeros((len(points), self.group[-1] + 1 if len(self.group) else 1), bool)
+        for t, at in self.tiles.within(points, self.reach):
+            if self.first[t] < self.first[t + 1]:
+                near[at, self.group[self.first[t]]:self.group[self.first[t + 1] - 1] + 1] = True
+        return near
+
+
+class Hosts:
+    """The blocks of one group, which vectors of the same or of another group visit."""
+
+    def __init__(self, held: dict[int, list], layout: Layout, threshold: float):
+        self.blocks = {n: Block(*(np.concatenate(x) for x in zip(*held[n]))) for n in sorted(held)}
+        self.layout, self.threshold = layout, threshold
+        tiles = np.searchsorted(layout.first, [min(held), max(held)], side="right") - 1
+        self.first, self.last = int(tiles[0]), int(tiles[1])
+
+    def welcome(self, ids: np.ndarray, copies: np.ndarray, rows: np.ndarray, before: float = math.inf) -> tuple[np.ndarray, list]:
+        """Links of each visitor with the blocks numbered below ``before``, and edges."""
+        links, edges = np.zeros(len(ids), np.int64), []
+        for t, at in self.layout.tiles.within(rows[:, :LEADING], self.layout.reach, self.first, self.last):
+            for n in range(self.layout.first[t], self.layout.first[t + 1]):
+                if n in self.blocks and n < before:
+                    more, some = self.blocks[n].meet(ids[at], copies[at], rows[at], False, self.threshold)
+                    links[at] += more
+                    edges += some
+        return links, edges
+
+    def meet_each_other(self) -> Iterator[pd.DataFrame]:
+        """Compare every block with itself and with the earlier ones."""
+        for n, block in self.blocks.items():
+            for i in range(0, len(block.ids), BATCH):
+                part = slice(i, i + BATCH)
+                visitors = block.ids[part], block.copies[part], block.rows[part]
+                links, edges = block.meet(*visitors, True, self.threshold)
+                more, others = self.welcome(*visitors, before=n)
+                block.links[part] += links + more
+                yield _report(edges=edges + others)
+
+    def report(self) -> Iterator[pd.DataFrame]:
+        """Link counts, and an edge from every vector to the first of its group within the block."""
+        for block in self.blocks.values():
+            yield _report(block.ids, block.links, [(int(i), int(block.ids[g])) for i, g in zip(block.ids, block.group) if i != block.ids[g]])
+
+
+def _report(ids: np.ndarray | tuple = (), links: np.ndarray | tuple = (), edges: list | tuple = ()) -> pd.DataFrame:
+    """Rows (id, other, links): link counts without another id, then edges without links."""
+    a, b = (np.array([e[k] for e in edges], np.int64) for k in (0, 1))
+    ids = np.asarray(ids, np.int64)
+    return pd.DataFrame({"id": np.concatenate([ids, a]), "other": np.concatenate([ids, b]),
+                         "links": np.concatenate([np.asarray(links, np.int64), np.zeros(len(a), np.int64)])})
+
+
+def _links(layout, threshold: float):
+    """Link counts and edges from rows sorted by pair of groups, the hosts' own rows first."""
+    def vectors(some: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return some["id"].to_numpy(np.int64), some["copies"].to_numpy(np.int64), np.frombuffer(b"".join(some["row"]), "<f8").reshape(len(some), -1)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number, held, block = None, [], None
-
-        def close() -> pd.DataFrame:
-            """Compare the block with itself and report on its vectors."""
-            settled = settle()
-            groups = [(int(i), int(settled.ids[g])) for i, g in zip(settled.ids, settled.group)]
-            return results([(settled.ids, settled.links)], settled.edges + groups)
-
-        def settle() -> Block:
-            nonlocal block
-            if block is None:
-                block = Block(*(np.concatenate(x) for x in zip(*held)))
-                for i in range(0, len(block.ids), 1024):
-                    part = slice(i, i + 1024)
-                    links, edges = block.meet(block.ids[part], block.copies[part], block.rows[part], True, threshold)
-                    block.links[part] += links
-                    block.edges += edges
-            return block
+        pair, held, hosts = None, {}, None
+
+        def close() -> Iterator[pd.DataFrame]:
+            if held and pair[0] == pair[1]:
+                group = Hosts(held, layout.value, threshold)
+                yield from group.meet_each_other()
+                yield from group.report()
+            elif hosts:
+                yield from hosts.report()
 
         for frame in frames:
-            for n, rows in frame.groupby("block", sort=True):
-                if n != number:
-                    if held:
-                        yield close()
-                    number, held, block = n, [], None
-                for visits, some in rows.groupby("visits", sort=True):
-                    batch = (some["id"].to_numpy(np.int64), some["copies"].to_numpy(np.int64), np.frombuffer(b"".join(some["row"]), "<f8").reshape(len(some), -1))
-                    if not visits:
-                        held.append(batch)
-                        continue
-                    host = settle()
-                    for i in range(0, len(some), 1024):
-                        part = tuple(x[i:i + 1024] for x in batch)
-                        links, edges = host.meet(*part, False, threshold)
-                        at = np.flatnonzero(links)
-                        yield results([(part[0][at], links[at])], edges)
-        if held:
-            yield close()
+            for (host, guest, visits), rows in frame.groupby(["host", "guest", "visits"], sort=True):
+                if (host, guest) != pair:
+                    yield from close()
+                    pair, held, hosts = (host, guest), {}, None
+                if not visits:
+                    for n, some in rows.groupby("block"):
+                        held.setdefault(n, []).append(vectors(some))
+                elif held:
+                    hosts = hosts or Hosts(held, layout.value, threshold)
+                    for i in range(0, len(rows), BATCH):
+                        ids, *rest = vectors(rows.iloc[i:i + BATCH])
+                        links, edges = hosts.welcome(ids, *rest)
+                        yield _report(ids[links > 0], links[links > 0], edges)
+        yield from close()
     return run
 
 
@@ -223,31 +290,34 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
 
     placed = staged(firsts.select("vector", "first", "copies").mapInArrow(place, "id bigint, copies bigint, tile bigint, row binary"), "tiles")
     sizes = {r["tile"]: r["n"] for r in placed.groupBy("tile").agg(F.count(F.lit(1)).alias("n")).collect()}
-    blocks = np.array([-(-sizes.get(t, 0) // BLOCK) for t in range(tiles.tiles)])
-    starts = spark.sparkContext.broadcast((np.concatenate([[0], np.cumsum(blocks)]), blocks))
+    in_tile = np.array([sizes.get(t, 0) for t in range(tiles.tiles)])
+    blocks = -(-in_tile // BLOCK)
+    groups = group_count(total, width, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ends = np.cumsum(np.repeat(in_tile / np.maximum(blocks, 1), blocks))
+    group = np.minimum(ends * groups / max(total + 1, 1), groups - 1).astype(np.int64)
+    _, group = np.unique(group, return_inverse=True)
+    layout = spark.sparkContext.broadcast(Layout(tiles, np.concatenate([[0], np.cumsum(blocks)]), group, reach))
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Every vector in its own block and in the later blocks that may hold links."""
-        first, count = starts.value
-        for b in batches:
-            ids, tile = b.column(0).to_numpy(), b.column(2).to_numpy()
-            own = first[tile] + (ids * 2654435761 >> 7) % np.maximum(count[tile], 1)
-            points = np.stack([np.frombuffer(r, "<f8")[:LEADING] for r in b.column(3).to_pylist()]) if len(ids) else np.empty((0, LEADING))
-            where, who = [own], [np.arange(len(ids))]
-            for t, at in tree.value.within(points, reach):
-                for block in range(first[t], first[t + 1]):
-                    later = at[own[at] < block]
-                    where.append(np.full(len(later), block))
-                    who.append(later)
-            for block, rows in zip(where, who):
-                for i in range(0, len(rows), 5000):
-                    some = pa.array(rows[i:i + 5000])
-                    yield pa.RecordBatch.from_arrays([pa.array(block[i:i + 5000], pa.int64()), pa.array(block[i:i + 5000] != own[rows[i:i + 5000]]),
-                                                      b.column(0).take(some), b.column(1).take(some), b.column(3).take(some)], ["block", "visits", "id", "copies", "row"])
-
-    found = staged(placed.mapInArrow(visit, "block bigint, visits boolean, id bigint, copies bigint, row binary")
-                   .repartition(max(1, int(blocks.sum())), "block").sortWithinPartitions("block", "visits")
-                   .mapInPandas(_links(threshold), "id bigint, other bigint, links bigint"), "vector-links")
+        """Every vector once for its own group, and once for each pair with another group that may hold links."""
+        for b in (whole.slice(i, BATCH) for whole in batches for i in range(0, whole.num_rows, BATCH)):
+            points = np.stack([np.frombuffer(r, "<f8")[:LEADING] for r in b.column(3).to_pylist()])
+            block = layout.value.own_block(b.column(0).to_numpy(), b.column(2).to_numpy())
+            own = layout.value.group[block]
+            near = layout.value.groups_near(points)
+            near[np.arange(len(own)), own] = True
+            who, other = np.nonzero(near)
+            for i in range(0, len(who), 5000):
+                at, to = who[i:i + 5000], other[i:i + 5000]
+                some = pa.array(at)
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(own[at], to)), pa.array(np.maximum(own[at], to)), pa.array(own[at] > to), pa.array(block[at]),
+                                                  b.column(0).take(some), b.column(1).take(some), b.column(3).take(some)],
+                                                 ["host", "guest", "visits", "block", "id", "copies", "row"])
+
+    tasks = min(groups * (groups + 1) // 2, max(8 * groups, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    found = staged(placed.mapInArrow(visit, "host bigint, guest bigint, visits boolean, block bigint, id bigint, copies bigint, row binary")
+                   .repartition(tasks, "host", "guest").sortWithinPartitions("host", "guest", "visits")
+                   .mapInPandas(_links(layout, threshold), "id bigint, other bigint, links bigint"), "vector-links")
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("other").alias("b")))
     described = (firsts.join(counts, F.col("first") == F.col("id")).drop("id").join(groups, F.col("first") == F.col("id"), "left")
