@@ -3,7 +3,9 @@
 A word is a lattice of all its segmentations into pieces of an existing tokenizer vocabulary, and
 into itself if training saw it. Its probability is the sum over all of them, which a forward
 recursion in log space gives. The pieces' scores are learned by expectation-maximisation over
-the counts of all words. A document's score is the sum over its words and its end.
+all distinct words: seen words are scored by their own counts, less a discount that is estimated from
+how many words occur once and twice, and the pieces share out what the discount leaves, mostly to
+unseen words. A document's score is the sum over its words and its end.
 
 Every distinct word is scored once, in the table of word counts. Documents then look up their
 words there: the most frequent ones, a fixed number, in a broadcast table, all others by a join.
@@ -25,8 +27,7 @@ from gavel.llm.bpe import byte_characters
 from gavel.sources.staging import staged
 
 FREQUENT_WORDS = 65_536
-ROUNDS = 2
-DISCOUNT = 0.5
+SETTLED = 0.05  # learning ends when a round raises the log-likelihood by less than this part
 HELD_WORDS = 300_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: A small table over the first bits of hashes tells which strings cannot be a piece, or begin a longer one.
@@ -102,17 +103,17 @@ class Lattice:
             alpha[end, rows] = np.logaddexp(alpha[end, rows], alpha[start, rows] + self.scores[pieces])
         return alpha
 
-    def expected(self, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """How often each piece is expected in words that occur ``counts`` times."""
+    def expected(self, words: np.ndarray) -> tuple[np.ndarray, float]:
+        """How often each piece is expected in ``words``, and the words' log-likelihood."""
         arcs, total = self.arcs(words), np.zeros(len(self.scores))
         alpha = self.forward(arcs, words.shape)
         beta = np.full_like(alpha, -np.inf)
         beta[-1] = 0
         for start, end, rows, pieces in reversed(arcs):
             through = self.scores[pieces] + beta[end, rows]
-            total += np.bincount(pieces, counts[rows] * np.exp(alpha[start, rows] + through - alpha[-1, rows]), len(total))
+            total += np.bincount(pieces, np.exp(alpha[start, rows] + through - alpha[-1, rows]), len(total))
             beta[start, rows] = np.logaddexp(beta[start, rows], through)
-        return total
+        return total, float(alpha[-1].sum())
 
 
 def by_length(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -154,27 +155,29 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield rows()
 
 
-def learn_scores(words: DataFrame, pieces: list[tuple[int, ...]], rounds: int = ROUNDS) -> np.ndarray:
-    """Piece scores after ``rounds`` of expectation-maximisation over all ``words`` (word, n)."""
-    context, scores = words.sparkSession.sparkContext, None
-    for _ in range(rounds):
+def learn_scores(words: DataFrame, pieces: list[tuple[int, ...]], settled: float = SETTLED) -> np.ndarray:
+    """Piece scores by expectation-maximisation over all seen ``words`` (word, n), each counting once."""
+    context, scores, before = words.sparkSession.sparkContext, None, -np.inf
+    while True:
         shared = context.broadcast((pieces, scores))
 
         def expect(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             lattice = Lattice(*shared.value)
-            total = np.zeros(len(lattice.scores))
+            total = np.zeros(len(lattice.scores) + 1)  # the last one is the log-likelihood
             for batch in batches:
-                counts = batch.column(1).to_numpy()
-                for rows, symbols in by_length(batch.column(0).to_pylist()):
-                    total += lattice.expected(symbols, counts[rows])
+                for _, symbols in by_length(batch.column(0).to_pylist()):
+                    counts, likelihood = lattice.expected(symbols)
+                    total += np.append(counts, likelihood)
             at = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array(total[at])], ["piece", "n"])
 
-        total = np.full(len(pieces), 0.1)  # a little for pieces that are never used
+        total = np.append(np.full(len(pieces), 0.1), 0)  # a little for pieces that are never used
         for piece, n in words.where("n > 0").mapInArrow(expect, "piece int, n double").groupBy("piece").agg(F.sum("n")).collect():
             total[piece] += n
-        scores = np.log(total / total.sum())
-    return scores
+        scores, likelihood = np.log(total[:-1] / total[:-1].sum()), total[-1]
+        if likelihood - before <= settled * abs(likelihood):
+            return scores
+        before = likelihood
 
 
 def score_documents(docs: DataFrame, learn_from: Column, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -190,12 +193,13 @@ def score_documents(docs: DataFrame, learn_from: Column, tokenizer_file: str, id
     words = staged(named.select("text", "learn").mapInArrow(_count_words, "word binary, n bigint")
                    .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     ends = named.where("learn").count()
-    in_words, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    in_words, distinct, once, twice = words.agg(F.coalesce(F.sum("n"), F.lit(0)), *(F.count_if(c) for c in (F.col("n") > 0, F.col("n") == 1, F.col("n") == 2))).first()
     tokens, kinds = in_words + ends, distinct + (ends > 0)
     pieces = vocabulary_pieces(tokenizer_file)
     scores = learn_scores(words, pieces)
     model = spark.sparkContext.broadcast((pieces, scores))
-    spare = DISCOUNT * distinct / tokens if distinct else 1.0  # what seen words leave to all segmentations
+    discount = (once + 0.5) / (once + 2 * twice + 1)
+    spare = discount * distinct / tokens if distinct else 1.0  # what seen words leave to all segmentations
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(*model.value)
@@ -204,13 +208,13 @@ def score_documents(docs: DataFrame, learn_from: Column, tokenizer_file: str, id
             logs = np.zeros(len(n))
             for rows, symbols in by_length(batch.column(0).to_pylist()):
                 logs[rows] = lattice.forward(lattice.arcs(symbols), symbols.shape)[-1]
-            whole = np.log(np.maximum(n - DISCOUNT, 1e-300) / max(tokens, 1))
+            whole = np.log(np.maximum(n - discount, 1e-300) / max(tokens, 1))
             logs = np.where(n > 0, np.logaddexp(whole, logs + np.log(spare)), logs + np.log(spare)) / np.log(10)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(logs)], ["word", "n", "log"])
 
     scored = staged(words.mapInArrow(score, "word binary, n bigint, log double"), "word-scores")
     frequent = spark.sparkContext.broadcast({bytes(w): (n, s) for w, n, s in scored.where("n > 0").orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()})
-    end = (log10(ends + 1), log10(max(ends, DISCOUNT) / max(tokens, 1)))
+    end = (log10(ends + 1), log10(max(ends, 0.5) / max(tokens, 1)))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per text one row for its frequent words and its end, and one for each other word."""

@@ -69,7 +69,8 @@ def test_lattice_sums_over_all_segmentations():
     word = np.array([[97, 98, 98 + 256]])
     want = 0.3 * 0.2 * 0.2 + 0.1 * 0.2 + 0.3 * 0.15 + 0.05
     assert np.isclose(np.exp(lattice.forward(lattice.arcs(word), word.shape)[-1, 0]), want)
-    expected = lattice.expected(word, np.array([2]))
+    expected, likelihood = lattice.expected(np.repeat(word, 2, axis=0))
+    assert np.isclose(likelihood, 2 * np.log(want))
     assert np.isclose(expected[5], 2 * 0.05 / want) and np.isclose(expected[2], 2 * 0.1 * 0.2 / want)
 
 
