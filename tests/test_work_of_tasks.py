@@ -36,3 +36,14 @@ def test_daily_totals_list_many_small_files_in_few_tasks(spark, tmp_path):
         spark, str(tmp_path / "in"), str(tmp_path / "state"), str(tmp_path / "progress")).collect()))
     assert [(r.bids, r.amount, r.bidders) for r in days] == [(FILES, sum(range(FILES)) + FILES / 2, 1)]
     assert tasks < FILES / 3
+
+
+@pytest.mark.parametrize("table", ["bronze"])
+def test_appending_streams_list_many_small_files_in_few_tasks(spark, tmp_path, table):
+    deliver(tmp_path / "in")
+    wh = Warehouse(spark, database=f"many_files_{table}", root=str(tmp_path / "tables"))
+    if table == "gold":
+        wh.publish(spark.sql("SELECT 7 AS seller_id, 1L AS sales_id"), "silver_sales_sellers", "silver", "Made up for the test.")
+    run = getattr(jobs, f"{table}_transactions_stream")
+    assert largest_stage(spark, lambda: run(wh, str(tmp_path / "in"), str(tmp_path / "progress"))) < FILES / 3
+    assert wh.read(f"{table}_transactions").count() == (0 if table == "quarantine" else FILES)
