@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from gavel.sources.warehouse import BASE, PART, Warehouse, batch_of
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
+SORTED_FILE_BYTES = 32 * 1024 * 1024  # a task sorts the rows of one file, which take some ten times the room in memory
 RANGES = 1000  # parts of a clustered table; each holds one file or a few with neighbouring ranges
 
 
@@ -57,7 +58,7 @@ def clustered(df: DataFrame, column: str, files: int) -> DataFrame:
     return values.unionByName(df.where(c.isNull()).hint("rebalance").withColumn("_range", F.lit(-1)))
 
 
-def recluster(wh: Warehouse, name: str, column: str, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+def recluster(wh: Warehouse, name: str, column: str, target_file_bytes: int = SORTED_FILE_BYTES) -> DataFrame:
     """Make the table's files cover disjoint ranges of ``column``, NULLs in files of their own; returns the table."""
     c = F.col(column)
     files = defaultdict(list)
@@ -67,6 +68,6 @@ def recluster(wh: Warehouse, name: str, column: str, target_file_bytes: int = TA
     parts = [(p, min(f[1] for f in own), max(f[2] for f in own), bool(overlapping(own))) for p, own in files.items()]
     sizes = wh.part_sizes(name)
     for group in overlapping(parts):
-        number = max(1, round(sum(sizes[p][1] for p in group) / target_file_bytes))
+        number = max(1, math.ceil(sum(sizes[p][1] for p in group) / target_file_bytes))
         wh.replace_parts(name, group, clustered(wh.read(name, F.col(PART).isin(group)), column, number), "_range")
     return wh.read(name)

@@ -47,3 +47,11 @@ def test_appending_streams_list_many_small_files_in_few_tasks(spark, tmp_path, t
     run = getattr(jobs, f"{table}_transactions_stream")
     assert largest_stage(spark, lambda: run(wh, str(tmp_path / "in"), str(tmp_path / "progress"))) < FILES / 3
     assert wh.read(f"{table}_transactions").count() == (0 if table == "quarantine" else FILES)
+
+
+def test_reclustered_files_keep_to_their_size(spark, tmp_path):
+    wh = Warehouse(spark, database="sorted_files", root=str(tmp_path))
+    wh.publish(spark.range(20000).selectExpr("id", "CAST(rand(1) * 1000 AS int) AS day").repartition(4), "t", "silver", "Made up for the test.")
+    size = sum(size for _, size in wh.part_sizes("t").values())
+    assert recluster(wh, "t", "day", target_file_bytes=int(size / 1.4)).count() == 20000
+    assert len(wh.data_files("t")) == 2
