@@ -55,3 +55,10 @@ def test_reclustered_files_keep_to_their_size(spark, tmp_path):
     size = sum(size for _, size in wh.part_sizes("t").values())
     assert recluster(wh, "t", "day", target_file_bytes=int(size / 1.4)).count() == 20000
     assert len(wh.data_files("t")) == 2
+
+
+def test_only_lines_that_may_repeat_are_grouped_by_text(spark):
+    rows = [("a", None, "f1"), ("a", None, "f2"), (None, "a", "f1"), ("b", "c", "f1"), ("b", "c", "f1"), ("d", "e", "f1")]
+    found = reports.exact_duplicate_transactions(spark.createDataFrame(rows, "item string, price string, source_file string"))
+    assert {tuple(r) for r in found.collect()} == {("a", None, 2, 2), ("b", "c", 2, 1)}
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
