@@ -38,8 +38,9 @@ def fact_with_dimensions(fact: DataFrame, sales_dim: DataFrame, items_dim: DataF
     buyers = (first_per_key(buyers_dim, F.col("username"), "transactioner", pref)
               .select("transactioner", F.col("id").alias("buyer_id"), F.col("name").alias("buyer_name"),
                       F.col("email").alias("buyer_email"), F.col("country").alias("buyer_country")))
-    out = (fact.join(sales, "sales_id", "left").join(items, "item_id", "left")
-           .join(sellers, "seller_id", "left").join(buyers, "transactioner", "left"))
+    # Items come last: their long descriptions would be shuffled again with every later join.
+    out = (fact.join(sales, "sales_id", "left").join(sellers, "seller_id", "left")
+           .join(buyers, "transactioner", "left").join(items, "item_id", "left"))
     cal = [c for c in calendar_columns(F.col("date_transaction"))][2:]
     return out.select(*fact.columns, "sales_type", "sales_days", "item", "item_description", "seller_name",
                       "seller_email", "seller_username", "buyer_id", "buyer_name", "buyer_email", "buyer_country",

@@ -62,3 +62,15 @@ def test_only_lines_that_may_repeat_are_grouped_by_text(spark):
     found = reports.exact_duplicate_transactions(spark.createDataFrame(rows, "item string, price string, source_file string"))
     assert {tuple(r) for r in found.collect()} == {("a", None, 2, 2), ("b", "c", 2, 1)}
     assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_long_item_texts_join_the_facts_last(spark):
+    def table(columns):
+        return spark.createDataFrame([], ", ".join(f"{c} string" if " " not in c else c for c in columns))
+
+    joined = star.fact_with_dimensions(
+        table(["transaction", "sales_id", "item_id", "seller_id", "transactioner", "date_transaction date"]), table(["sales_id", "sales_type", "sales_days int"]),
+        table(["item_id", "item", "item_description"]), table(["seller_id", "name", "email", "username"]),
+        table(["id", "name", "username", "email", "country", "phone", "registered_at", "updated_at"]))
+    plan = joined._jdf.queryExecution().analyzed().toString()
+    assert "item_id" in next(line for line in plan.splitlines() if "Join LeftOuter" in line)
