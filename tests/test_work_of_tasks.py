@@ -38,7 +38,7 @@ def test_daily_totals_list_many_small_files_in_few_tasks(spark, tmp_path):
     assert tasks < FILES / 3
 
 
-@pytest.mark.parametrize("table", ["bronze", "gold", "silver"])
+@pytest.mark.parametrize("table", ["bronze", "gold", "silver", "quarantine"])
 def test_appending_streams_list_many_small_files_in_few_tasks(spark, tmp_path, table):
     deliver(tmp_path / "in")
     wh = Warehouse(spark, database=f"many_files_{table}", root=str(tmp_path / "tables"))
