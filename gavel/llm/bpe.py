@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 1_000_000
-CACHED_PAIRS = 1_000_000
+#: What a Python worker remembers; with several workers on a machine, about 100 MB for each of them.
+CACHED_WORDS = 200_000
+CACHED_PAIRS = 200_000
 PAIR_BITS = 20
 LONGEST_CACHED = 64
 BATCH_BYTES = 8 << 20
@@ -44,7 +45,31 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(moved)}
 
 
-class WordBpe:
+class TokenTexts:
+    """The texts of a tokenizer's tokens, which is all that decoding needs. ``spec`` is a parsed tokenizer JSON file."""
+
+    def __init__(self, spec: dict):
+        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        entries = spec["model"]["vocab"] | self.special
+        texts = [b""] * (max(entries.values()) + 1)
+        for name, i in entries.items():
+            texts[i] = name.encode() + b" "  # the space that decoding puts between tokens
+        self.block = np.frombuffer(b"".join(texts), np.uint8)
+        self.offsets = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
+
+    def decode(self, packed: bytes) -> str:
+        """The tokens' texts, separated by single spaces."""
+        out, ids = [], np.frombuffer(packed, "<u4")
+        for i in range(0, len(ids), 1 << 18):
+            part = ids[i:i + (1 << 18)]
+            starts = self.offsets[part]
+            lengths = self.offsets[part + 1] - starts
+            ends = np.cumsum(lengths)
+            out.append(self.block[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1])].tobytes())
+        return b"".join(out)[:-1].decode()
+
+
+class WordBpe(TokenTexts):
     """A byte-level BPE tokenizer whose words end in a marked symbol and never hold white space.
 
     ``definition`` is the text of a tokenizer JSON file with NFC and lower-casing as its
@@ -54,15 +79,14 @@ class WordBpe:
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
+        super().__init__(spec)
         model = spec["model"]
         self.suffix = model["end_of_word_suffix"]
         self.pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         library = Tokenizer.from_str(definition)
         self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self._read_merges(model)
-        self._read_texts(model["vocab"])
         self.words: dict[str, bytes] = {}
         self.apart: dict[int, bool] = {}
 
@@ -105,15 +129,6 @@ class WordBpe:
             self.shorter[token] = next((self.whole[text[:n]] for n in range(len(text) - 1, 0, -1) if text[:n] in self.whole), -1)
         self.automaton.make_automaton()
 
-    def _read_texts(self, vocab: dict[str, int]) -> None:
-        """The block of all tokens' texts, each followed by the space that decoding puts between tokens."""
-        entries = vocab | self.special
-        texts = [b""] * (max(entries.values()) + 1)
-        for name, i in entries.items():
-            texts[i] = name.encode() + b" "
-        self.block = np.frombuffer(b"".join(texts), np.uint8)
-        self.offsets = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
-
     def _stay_apart(self, left: int, right: int, below: int) -> bool:
         """Whether no merge before ``below`` joins anything across the border of two tokens.
 
@@ -202,31 +217,30 @@ class WordBpe:
         known, encode = self.words.get, self._encode_chunk
         return b"".join([known(c) or encode(c) for c in chunks])
 
-    def decode(self, packed: bytes) -> str:
-        """The tokens' texts, separated by single spaces."""
-        out, ids = [], np.frombuffer(packed, "<u4")
-        for i in range(0, len(ids), 1 << 18):
-            part = ids[i:i + (1 << 18)]
-            starts = self.offsets[part]
-            lengths = self.offsets[part + 1] - starts
-            ends = np.cumsum(lengths)
-            out.append(self.block[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1])].tobytes())
-        return b"".join(out)[:-1].decode()
-
 
-_LOADED: dict[int, WordBpe] = {}
+_LOADED: dict[int, TokenTexts] = {}
 
 
 def _tokenizer(shared) -> WordBpe:
     """The tokenizer of a broadcast definition, built once per Python worker."""
     definition = shared.value
     key = hash(definition)
-    if key not in _LOADED:
+    if not isinstance(_LOADED.get(key), WordBpe):
         _LOADED.clear()
         _LOADED[key] = WordBpe(definition)
     return _LOADED[key]
 
 
+def _token_texts(shared) -> TokenTexts:
+    """The token texts of a broadcast definition, from the worker's tokenizer if it has built that."""
+    definition = shared.value
+    key = hash(definition)
+    if key not in _LOADED:
+        _LOADED.clear()
+        _LOADED[key] = TokenTexts(json.loads(definition))
+    return _LOADED[key]
+
+
 def _in_batches(rows: Iterator[tuple], schema: pa.Schema, size_of) -> Iterator[pa.RecordBatch]:
     """Record batches of about ``BATCH_BYTES``."""
     held, size = [], 0
@@ -272,8 +286,8 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str, tokens_col: str =
     schema = pa.schema([*((c, _arrow(encoded.schema[c].dataType)) for c in others), ("decoded", pa.string())])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _tokenizer(shared)
-        rows = ((*r[:-1], bpe.decode(r[-1] or b"")) for b in batches for r in zip(*(c.to_pylist() for c in b.columns)))
+        texts = _token_texts(shared)
+        rows = ((*r[:-1], texts.decode(r[-1] or b"")) for b in batches for r in zip(*(c.to_pylist() for c in b.columns)))
         yield from _in_batches(rows, schema, lambda r: len(r[-1]) + 32)
 
     out = StructType([*(encoded.schema[c] for c in others), StructField("decoded", StringType())])

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import sys
 
 import numpy as np
 import pytest
@@ -262,3 +263,10 @@ def test_near_duplicates_in_a_chain(spark):
     assert all(100 * len(sets[k] & sets[k + 1]) >= 75 * len(sets[k] | sets[k + 1]) for k in range(11))
     got = by_id(near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")))
     assert {r["component_id"] for r in got.values()} == {0}
+
+
+def test_tokenizer_remembers_a_bounded_amount_of_words():
+    bpe = WordBpe(open(tokenizer_file()).read())
+    for i in range(500_000):
+        bpe._remember(f"word{i}", b"%d" % i)
+    assert sys.getsizeof(bpe.words) + sum(sys.getsizeof(w) + sys.getsizeof(ids) for w, ids in bpe.words.items()) < 50_000_000
