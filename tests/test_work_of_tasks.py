@@ -4,6 +4,7 @@ import pytest
 
 from gavel.operators.layout import recluster
 from gavel.plans import reports, star
+from gavel.sources.csv_records import csv_records
 from gavel.sources.warehouse import Warehouse
 from gavel.streaming import jobs
 
@@ -18,15 +19,20 @@ def deliver(folder):
         (folder / f"d{i}" / "part.csv").write_text(f"{HEADER}\n1,{i}.50,ann,1.00,5,lamp,old,9.00,2024-01-01 10:00:00.000000000,f{i}\n")
 
 
-def largest_stage(spark, run):
-    """The most tasks that a stage had while ``run()`` ran."""
+def stages(spark, run):
+    """What Spark tells of each stage while ``run()`` ran."""
     context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
     context.setJobGroup("before", "before")
     context.parallelize([0], 1).count()
     first = max(s for j in tracker.getJobIdsForGroup("before") for s in tracker.getJobInfo(j).stageIds)
     context.setLocalProperty("spark.jobGroup.id", None)
     run()
-    return max(info.numTasks for s in range(first + 1, first + 200) if (info := tracker.getStageInfo(s)))
+    return [info for s in range(first + 1, first + 200) if (info := tracker.getStageInfo(s))]
+
+
+def largest_stage(spark, run):
+    """The most tasks that a stage had while ``run()`` ran."""
+    return max(info.numTasks for info in stages(spark, run))
 
 
 def test_daily_totals_list_many_small_files_in_few_tasks(spark, tmp_path):
@@ -74,3 +80,21 @@ def test_long_item_texts_join_the_facts_last(spark):
         table(["id", "name", "username", "email", "country", "phone", "registered_at", "updated_at"]))
     plan = joined._jdf.queryExecution().analyzed().toString()
     assert "item_id" in next(line for line in plan.splitlines() if "Join LeftOuter" in line)
+
+
+def test_csv_blocks_are_read_again_only_for_records_across_their_borders(spark, tmp_path):
+    # made-up records for the test
+    plain, broken = [f'"{i}","cup, ""old"""' for i in range(4000)], [f'"{i}","two\nlines"' for i in range(4000)]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    scans = []
+    try:
+        for name, records in (("plain", plain), ("broken", broken)):
+            (tmp_path / name).write_text("\n".join([*records, ""]))
+            found = []
+            ran = stages(spark, lambda: found.extend(csv_records(spark, str(tmp_path / name)).collect()))
+            assert sorted(r.text for r in found) == sorted(records)
+            assert [r.text for r in found if r.header] == records[:1]
+            scans.append(len([info for info in ran if info.numCompletedTasks >= 15]))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert scans == [2, 3]
